@@ -47,9 +47,15 @@ def count_rows(name: str = "cnt") -> Agg:
     return Agg(name, "count")
 
 
-def _with_bounds(df: DataFrame, start_ms: str, size_ms: int) -> DataFrame:
-    return (df.withColumn(WS, ms_to_ts(F.col(start_ms)))
-              .withColumn(WE, ms_to_ts(F.col(start_ms) + F.lit(size_ms)))
+def _with_bounds(df: DataFrame, start_ms: str, size_ms: int, unit: str = "ms") -> DataFrame:
+    """Turn an epoch start column into ``window_start``/``window_end`` timestamps.
+
+    ``unit`` is the unit of the epoch values: ``ms`` or ``us`` (sizes are then
+    given in the same unit).
+    """
+    to_ts = ms_to_ts if unit == "ms" else F.timestamp_micros
+    return (df.withColumn(WS, to_ts(F.col(start_ms)))
+              .withColumn(WE, to_ts(F.col(start_ms) + F.lit(size_ms)))
               .drop(start_ms))
 
 
@@ -59,29 +65,34 @@ def tumble_start(ts_ms, size, offset=0) -> Column:
 
 
 def tumble_agg(df: DataFrame, ts_ms, size, keys: list[str], aggs: list[Agg],
-               offset=0) -> DataFrame:
-    """Aggregate per key and tumbling window; adds ``window_start``/``window_end``."""
-    size_ms = parse_duration_ms(size)
-    out = (df.withColumn("_ws", tumble_start(ts_ms, size_ms, offset))
+               offset=0, unit: str = "ms") -> DataFrame:
+    """Aggregate per key and tumbling window; adds ``window_start``/``window_end``.
+
+    ``ts_ms`` holds epoch milliseconds, or microseconds when ``unit='us'``.
+    """
+    mul = 1000 if unit == "us" else 1
+    size_ms = parse_duration_ms(size) * mul
+    out = (df.withColumn("_ws", floor_to(col_(ts_ms), size_ms, parse_duration_ms(offset) * mul))
              .groupBy(*keys, "_ws").agg(*[a.partial() for a in aggs]))
-    return _with_bounds(out, "_ws", size_ms)
+    return _with_bounds(out, "_ws", size_ms, unit)
 
 
 def hop_agg(df: DataFrame, ts_ms, size, slide, keys: list[str], aggs: list[Agg],
-            offset=0) -> DataFrame:
+            offset=0, unit: str = "ms") -> DataFrame:
     """Aggregate per key and sliding window of ``size`` every ``slide``.
 
     Windows start at ``offset + k * slide``; the offset is reduced modulo the
     slide. Rows are first aggregated per pane of ``gcd(size, slide)``.
     """
-    size_ms, slide_ms = parse_duration_ms(size), parse_duration_ms(slide)
-    off = parse_duration_ms(offset) % slide_ms
+    mul = 1000 if unit == "us" else 1
+    size_ms, slide_ms = parse_duration_ms(size) * mul, parse_duration_ms(slide) * mul
+    off = (parse_duration_ms(offset) * mul) % slide_ms
     pane = math.gcd(size_ms, slide_ms)
     panes = (df.withColumn("_ps", floor_to(col_(ts_ms), pane, off))
                .groupBy(*keys, "_ps").agg(*[a.partial() for a in aggs]))
     return _with_bounds(_expand_panes(panes, pane, size_ms, slide_ms, off)
                         .groupBy(*keys, "_ws").agg(*[a.merge() for a in aggs]),
-                        "_ws", size_ms)
+                        "_ws", size_ms, unit)
 
 
 def _expand_panes(panes: DataFrame, pane: int, size_ms: int, slide_ms: int, off: int) -> DataFrame:
