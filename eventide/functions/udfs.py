@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf, udtf
 
 from eventide.functions.time import col_
+from eventide.session import ship_package
 
 TWO_32 = 1 << 32
 TWO_31 = 1 << 31
@@ -123,6 +124,7 @@ def weighted_avg_udf(value: pd.Series, weight: pd.Series) -> int | None:
 
 def register(spark: SparkSession) -> None:
     """Register the Python forms under SQL names: string_hash, split_url, weighted_avg."""
+    ship_package(spark)
     spark.udf.register("string_hash", string_hash_udf)
     spark.udtf.register("split_url", SplitUrl)
     spark.udf.register("weighted_avg", weighted_avg_udf)

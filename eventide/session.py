@@ -68,3 +68,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's output."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+_shipped: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Jobs that run Python on executors (Arrow batches, per-partition writers,
+    Python UDFs) need the package there; it is zipped once per process and
+    distributed with ``addPyFile``. Where the package is installed on the
+    cluster already, this only adds a copy that shadows nothing new.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _shipped:
+        return
+    import os
+    import zipfile
+
+    import eventide
+    root = os.path.dirname(os.path.abspath(eventide.__file__))
+    parent = os.path.dirname(root)
+    path = os.path.join(tempfile.mkdtemp(prefix="eventide-pkg-"), "eventide.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for dirpath, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(path)
+    _shipped.add(id(sc))
