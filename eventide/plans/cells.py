@@ -67,7 +67,7 @@ def write_snapshot(state: DataFrame, table: str) -> None:
 
 
 CELLS_APPLY_MUTATIONS_SQL = """
-WITH p AS (SELECT row_key, family, qualifier, version, arg_max(value, mutation_seq) AS value
+WITH p AS (SELECT row_key, family, qualifier, version, arg_max_null(value, mutation_seq) AS value
            FROM cell_mutations WHERE kind = 'Put' GROUP BY ALL),
 f AS (SELECT row_key, family, max(version) AS fv FROM cell_mutations WHERE kind = 'DeleteFamily' GROUP BY ALL),
 c AS (SELECT row_key, family, qualifier, max(version) AS cv FROM cell_mutations WHERE kind = 'DeleteColumn' GROUP BY ALL),
@@ -77,7 +77,7 @@ k AS (SELECT p.* FROM p
       WHERE (fv IS NULL OR p.version > fv) AND (cv IS NULL OR p.version > cv)
         AND NOT EXISTS (SELECT 1 FROM d WHERE d.row_key = p.row_key AND d.family = p.family
                         AND d.qualifier = p.qualifier AND d.version = p.version))
-SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, version) AS value FROM k GROUP BY ALL
+SELECT row_key, family, qualifier, max(version) AS version, arg_max_null(value, version) AS value FROM k GROUP BY ALL
 """
 
 
@@ -87,7 +87,7 @@ def cells_put(spark: SparkSession, base: str) -> DataFrame:
 
 
 CELLS_PUT_SQL = """
-SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, (version, mutation_seq)) AS value
+SELECT row_key, family, qualifier, max(version) AS version, arg_max_null(value, (version, mutation_seq)) AS value
 FROM cell_mutations WHERE kind = 'Put' GROUP BY ALL
 """
 
@@ -113,7 +113,7 @@ def cells_scan(spark: SparkSession, base: str, start: str = "u000", stop: str =
     return ranked.select("ord", *COLUMNS)
 
 
-CELLS_SCAN_SQL = ("SELECT row_number() OVER (ORDER BY row_key, family, qualifier) AS ord, * FROM ("
+CELLS_SCAN_SQL = ("SELECT row_number() OVER (ORDER BY row_key, family, qualifier NULLS FIRST) AS ord, * FROM ("
                   + CELLS_APPLY_MUTATIONS_SQL + ") WHERE row_key >= 'u000' AND row_key < 'u001'")
 
 
@@ -124,7 +124,7 @@ def cells_delete_family(spark: SparkSession, base: str) -> DataFrame:
 
 
 CELLS_DELETE_FAMILY_SQL = """
-WITH p AS (SELECT row_key, family, qualifier, version, arg_max(value, mutation_seq) AS value
+WITH p AS (SELECT row_key, family, qualifier, version, arg_max_null(value, mutation_seq) AS value
            FROM cell_mutations WHERE kind = 'Put' GROUP BY ALL),
 f AS (SELECT row_key, family, max(version) AS fv FROM cell_mutations WHERE kind = 'DeleteFamily' GROUP BY ALL)
 SELECT p.row_key, p.family, p.qualifier, p.version, p.value FROM p LEFT JOIN f USING (row_key, family)
@@ -139,7 +139,7 @@ def cells_delete_column(spark: SparkSession, base: str) -> DataFrame:
 
 
 CELLS_DELETE_COLUMN_SQL = """
-WITH p AS (SELECT row_key, family, qualifier, version, arg_max(value, mutation_seq) AS value
+WITH p AS (SELECT row_key, family, qualifier, version, arg_max_null(value, mutation_seq) AS value
            FROM cell_mutations WHERE kind = 'Put' GROUP BY ALL),
 c AS (SELECT row_key, family, qualifier, max(version) AS cv FROM cell_mutations WHERE kind = 'DeleteColumn' GROUP BY ALL),
 d AS (SELECT DISTINCT row_key, family, qualifier, version FROM cell_mutations WHERE kind = 'Delete'),
@@ -147,5 +147,5 @@ k AS (SELECT p.* FROM p LEFT JOIN c USING (row_key, family, qualifier)
       WHERE (cv IS NULL OR p.version > cv)
         AND NOT EXISTS (SELECT 1 FROM d WHERE d.row_key = p.row_key AND d.family = p.family
                         AND d.qualifier = p.qualifier AND d.version = p.version))
-SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, version) AS value FROM k GROUP BY ALL
+SELECT row_key, family, qualifier, max(version) AS version, arg_max_null(value, version) AS value FROM k GROUP BY ALL
 """
