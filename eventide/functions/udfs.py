@@ -105,17 +105,22 @@ def truncated_div(num: Column, den: Column) -> Column:
 
 
 def weighted_avg(value, weight) -> Column:
-    """``sum(value * weight) div sum(weight)`` in exact integer arithmetic; null when the weights sum to 0."""
-    num = F.sum(col_(value).cast("decimal(38,0)") * col_(weight).cast("decimal(38,0)"))
-    den = F.sum(col_(weight).cast("decimal(38,0)"))
+    """``sum(value * weight) div sum(weight)`` in exact integer arithmetic; null when the weights sum to 0.
+
+    A row whose value or weight is null is skipped, weight included.
+    """
+    v, w = col_(value).cast("decimal(38,0)"), col_(weight).cast("decimal(38,0)")
+    num = F.sum(v * w)
+    den = F.sum(F.when(v.isNotNull(), w))
     return truncated_div(num, den)
 
 
 @pandas_udf(T.LongType())
 def weighted_avg_udf(value: pd.Series, weight: pd.Series) -> int | None:
     """Grouped-aggregate Python form of :func:`weighted_avg` (exact integers)."""
-    num = sum(int(v) * int(w) for v, w in zip(value, weight) if pd.notna(v) and pd.notna(w))
-    den = sum(int(w) for w in weight if pd.notna(w))
+    pairs = [(int(v), int(w)) for v, w in zip(value, weight) if pd.notna(v) and pd.notna(w)]
+    num = sum(v * w for v, w in pairs)
+    den = sum(w for _, w in pairs)
     if den == 0:
         return None
     q = abs(num) // abs(den)
