@@ -198,3 +198,21 @@ def test_search_json_types_and_rejects(spark):
              for r in ingest.search_relay_payload(ingest.parse_search_json(df)).collect()}
     assert relay == {0: {"user_id": 5, "search_keyword": "shoes"}, 1: {"user_id": 6, "search_keyword": "Hat "},
                      2: {"user_id": None, "search_keyword": None}, 3: {"user_id": 8, "search_keyword": "été"}}
+
+
+def test_topic_rows_feed_the_message_jobs(spark):
+    import datetime as dt
+
+    from eventide.sources import topics
+    # made-up rows in the connector's shape: binary key and value
+    raw = spark.createDataFrame(
+        [(b"k1", b'{"user_id": 1, "search_keyword": "tv"}', "searches", 0, 5, dt.datetime(2025, 6, 2)),
+         (None, b"oops", "searches", 3, 9, dt.datetime(2025, 6, 2))],
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    messages = topics.as_messages(raw)
+    assert messages.columns == topics.MESSAGE_COLUMNS
+    relayed = topics.publishable(ingest.search_relay_payload(ingest.parse_search_json(messages)))
+    assert relayed.columns == ["value"]
+    assert [json.loads(r["value"]) for r in relayed.collect()] == [{"user_id": 1, "search_keyword": "tv"}]
+    keyed = topics.publishable(messages.select(F.col("msg_key").alias("key"), "value"))
+    assert keyed.columns == ["key", "value"]
