@@ -205,3 +205,11 @@ def test_hot_items_with_one_item_holding_a_third(spark, scratch):
         end_ts = dt.datetime.fromtimestamp(end, UTC).replace(tzinfo=None)
         want += [(end_ts, k + 1, item, cnt) for k, (item, cnt) in enumerate(top)]
     assert got == sorted(want)
+
+
+def test_pattern_match_same_without_broadcast(spark, odd):
+    behavior = read_table(spark, odd, "user_behavior")
+    rules = read_table(spark, odd, "behavior_rules")
+    small = sorted(tuple(r) for r in shop.behavior_pattern_match_from(behavior, rules).collect())
+    large = sorted(tuple(r) for r in shop.behavior_pattern_match_from(behavior, rules, broadcast_max=0).collect())
+    assert small == large and small
