@@ -109,6 +109,24 @@ GROUP BY url, ws
 """
 
 
+def hop_count_every_4s(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks per url over 10-second windows sliding every 4 seconds.
+
+    The slide does not divide the size, so a click falls in two or three
+    windows; panes of gcd(size, slide) = 2 s carry the partial counts.
+    """
+    return hop_count(spark, base, "10 seconds", "4 seconds")
+
+
+HOP_COUNT_EVERY_4S_SQL = f"""
+SELECT url, {_bounds_sql('ws', 10000)}, count(*) AS cnt
+FROM (SELECT url, ts, unnest(generate_series({_floor_sql('ts', 4000)} - 8000, {_floor_sql('ts', 4000)}, 4000)) AS ws
+      FROM page_clicks WHERE url IS NOT NULL)
+WHERE ws + 10000 > ts
+GROUP BY url, ws
+"""
+
+
 def cumulate_count(spark: SparkSession, base: str, period: str = "10 seconds", step: str = "5 seconds") -> DataFrame:
     """Clicks per user from each period start to each step end."""
     df = clicks(spark, base).where(F.col("user").isNotNull())
@@ -229,6 +247,14 @@ SELECT {_bounds_sql('ws', 10000)}, CAST(rnk AS INTEGER) AS rank, url, cnt FROM r
 """
 
 
+def topn_urls_sliding_top3(spark: SparkSession, base: str) -> DataFrame:
+    """The 3 most clicked urls per 10-second window sliding every 5 seconds (the one-report-per-window form)."""
+    return topn_urls_sliding(spark, base, 3)
+
+
+TOPN_URLS_SLIDING_TOP3_SQL = TOPN_URLS_SLIDING_SQL.replace("WHERE rnk <= 5", "WHERE rnk <= 3")
+
+
 def topn_users_global(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
     """The ``n`` users with most url clicks over all input."""
     df = clicks(spark, base).where(F.col("user").isNotNull())
@@ -292,6 +318,31 @@ def keyword_filter(spark: SparkSession, base: str, keyword: str = "home") -> Dat
 KEYWORD_FILTER_SQL = "SELECT arrival_seq, \"user\", url, ts FROM page_clicks WHERE contains(url, 'home')"
 
 
+def project_and_filter(spark: SparkSession, base: str, name: str = "guest") -> DataFrame:
+    """One user's clicks with fields selected, renamed and reordered: (page, visitor, event_ms, arrival_seq)."""
+    picked = clicks(spark, base).where(F.col("user") == F.lit(name))
+    return picked.select(F.col("url").alias("page"), F.col("user").alias("visitor"),
+                         F.col("ts").alias("event_ms"), "arrival_seq")
+
+
+PROJECT_AND_FILTER_SQL = """
+SELECT url AS page, "user" AS visitor, ts AS event_ms, arrival_seq FROM page_clicks WHERE "user" = 'guest'
+"""
+
+
+def derive_event_time_seconds(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks with an event-time column at whole seconds: epoch ms divided down, the milliseconds dropped."""
+    df = clicks(spark, base)
+    secs = F.floor(F.col("ts") / F.lit(1000))
+    return df.select("arrival_seq", "user", "url", "ts", F.timestamp_seconds(secs).alias("event_time"))
+
+
+DERIVE_EVENT_TIME_SECONDS_SQL = """
+SELECT arrival_seq, "user", url, ts, make_timestamp(CAST(floor(ts / 1000) AS BIGINT) * 1000000) AS event_time
+FROM page_clicks
+"""
+
+
 def click_sql_view_query(spark: SparkSession, base: str, name: str = "guest") -> DataFrame:
     """Register clicks as a view, select one user's clicks in SQL, continue as a DataFrame."""
     return transforms.sql_over_view(

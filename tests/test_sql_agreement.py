@@ -18,6 +18,11 @@ from eventide.sources import ingest
 RENDERED_LINES_SQL = "SELECT line FROM (" + clicks.RENDER_CLICK_RECORDS_SQL + ")"
 
 JOBS = [
+    (clicks.hop_count_every_4s, clicks.HOP_COUNT_EVERY_4S_SQL),
+    (clicks.topn_urls_sliding_top3, clicks.TOPN_URLS_SLIDING_TOP3_SQL),
+    (clicks.project_and_filter, clicks.PROJECT_AND_FILTER_SQL),
+    (clicks.derive_event_time_seconds, clicks.DERIVE_EVENT_TIME_SECONDS_SQL),
+    (delivery.sensor_latest_hash, delivery.SENSOR_LATEST_HASH_SQL),
     (profiles.aggregate_changelog, profiles.AGGREGATE_CHANGELOG_SQL),
     (clicks.arrival_time_followups, clicks.ARRIVAL_TIME_FOLLOWUPS_SQL),
     (clicks.arrival_time_windows, clicks.ARRIVAL_TIME_WINDOWS_SQL),
