@@ -34,6 +34,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def word_count_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts over every line of the text files under ``path``, read line by line."""
+    return word_count_from(read_text_lines(spark, path), "value")
+
+
 WORD_COUNT_SQL = r"""
 SELECT word, count(*) AS cnt
 FROM (SELECT unnest(regexp_split_to_array(text, '[ \t\n\x0B\f\r]+')) AS word FROM documents WHERE text IS NOT NULL)

@@ -80,6 +80,20 @@ def read_click_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return parse_click_csv(lines.withColumn("line_no", F.monotonically_increasing_id()))
 
 
+def read_csv_table(spark: SparkSession, path: str, schema_ddl: str, bad_col: str = "bad_line") -> DataFrame:
+    """A headerless CSV table read by its declared schema.
+
+    Every line becomes a row; a line whose fields do not fit the schema keeps
+    its text in ``bad_col`` (null for good lines), so rejects are counted and
+    routed instead of failing the read or vanishing. Lines are parsed from
+    the text with ``from_csv``, so a query may select the rejects alone.
+    """
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": bad_col}
+    parsed = spark.read.text(path).select(F.from_csv(F.col("value"), f"{schema_ddl}, {bad_col} STRING", opts)
+                                          .alias("_r"))
+    return parsed.select("_r.*")
+
+
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Space-separated access log lines to (ip, user_id, event_time, method, url).
 

@@ -216,3 +216,30 @@ def test_topic_rows_feed_the_message_jobs(spark):
     assert [json.loads(r["value"]) for r in relayed.collect()] == [{"user_id": 1, "search_keyword": "tv"}]
     keyed = topics.publishable(messages.select(F.col("msg_key").alias("key"), "value"))
     assert keyed.columns == ["key", "value"]
+
+
+# ---------------------------------------------------------------- text and CSV readers
+
+def test_csv_reader_keeps_bad_lines(spark, scratch):
+    folder = f"{scratch}/csv"
+    # made-up lines for the test: two that fit the schema, one with a non-numeric time
+    lines = ["s1,1000,20.5", "s2,oops,21.0", "s3,3000,"]
+    spark.createDataFrame([(x,) for x in lines], "value STRING").coalesce(1).write.text(folder)
+    got = ingest.read_csv_table(spark, folder, "sensor_id STRING, ts BIGINT, temperature DOUBLE")
+    rows = sorted(got.collect(), key=lambda r: r["sensor_id"])
+    assert [(r["sensor_id"], r["ts"], r["temperature"], r["bad_line"]) for r in rows] == [
+        ("s1", 1000, 20.5, None), ("s2", None, 21.0, "s2,oops,21.0"), ("s3", 3000, None, None)]
+    assert got.where(F.col("bad_line").isNotNull()).count() == 1
+
+
+def test_word_count_over_text_lines(spark, scratch):
+    from eventide.plans import documents
+    folder = f"{scratch}/text"
+    texts = ["a b  a", "", "\tb\r\nc", "a"]
+    spark.createDataFrame([(x,) for x in texts], "value STRING").coalesce(2).write.text(folder)
+    got = {r["word"]: r["cnt"] for r in documents.word_count_text_files(spark, folder).collect()}
+    want = defaultdict(int)
+    for t in texts:
+        for w in t.split():
+            want[w] += 1
+    assert got == dict(want)
