@@ -36,6 +36,23 @@ def slice_by_position(df: DataFrame, pos: str, n_slices: int) -> DataFrame:
     return out.withColumn(SLICE, F.col("_sl").cast("long")).drop("_posd", "_sl")
 
 
+def cut_slices(df: DataFrame, n_slices: int, order: str | None = None) -> DataFrame:
+    """``df`` with ``slice`` 0..n-1 over its replay order, checkpointed so every slice write agrees.
+
+    ``order`` names a column giving the replay order; without it, file order is used.
+    """
+    pos = order or "_pos"
+    numbered = df if order or pos in df.columns else number_in_file_order(df)
+    return slice_by_position(numbered, pos, n_slices).checkpoint(eager=True)
+
+
+def write_slices(sliced: DataFrame, folder: str, cols: list[str], first: int, last: int) -> None:
+    """Append slices ``first..last`` of a :func:`cut_slices` result to ``folder``, one file each, in order."""
+    for k in range(first, last + 1):
+        (sliced.where(F.col(SLICE) == k).select(*cols).coalesce(1)
+               .write.mode("append").parquet(folder))
+
+
 def stage_slices(df: DataFrame, folder: str, n_slices: int, first: int = 0, last: int | None = None,
                  order: str | None = None) -> int:
     """Append slices ``first..last`` of ``df`` to ``folder``, one file each, in slice order.
@@ -43,14 +60,8 @@ def stage_slices(df: DataFrame, folder: str, n_slices: int, first: int = 0, last
     Returns the number of slices. ``order`` names a column giving the replay
     order; without it, file order is used.
     """
-    pos = order or "_pos"
-    numbered = df if order else number_in_file_order(df)
-    sliced = slice_by_position(numbered, pos, n_slices).checkpoint(eager=True)
-    cols = [c for c in df.columns]
-    top = n_slices - 1 if last is None else last
-    for k in range(first, top + 1):
-        (sliced.where(F.col(SLICE) == k).select(*cols).coalesce(1)
-               .write.mode("append").parquet(folder))
+    sliced = cut_slices(df, n_slices, order)
+    write_slices(sliced, folder, list(df.columns), first, n_slices - 1 if last is None else last)
     return n_slices
 
 
