@@ -129,3 +129,25 @@ def previous(df: DataFrame, keys: list[str], order_cols: list[str], values: list
     for v in values:
         out = out.withColumn(f"{prefix}{v}", F.col("_prevrow")[v])
     return out.drop("_prevrow")
+
+
+def trailing(df: DataFrame, keys: list[str], order_cols: list[str], preceding: int, values: list[str],
+             aggs: list[Column], n_buckets: int | None = None) -> DataFrame:
+    """Add ``aggs`` computed over each row and up to ``preceding`` rows before it per key (a ROWS frame).
+
+    The rows of a key are numbered 1, 2, ... in order with the bucketed running
+    count; row ``k`` is sent to the frames of rows ``k .. k + preceding`` and
+    each frame is aggregated by (key, number), so a group holds at most
+    ``preceding + 1`` rows however large its key. ``aggs`` are aggregate
+    expressions over the ``values`` columns and ``_src``, the sent row's number.
+    """
+    numbered = running(df, keys, order_cols, [Running("_k", "count", F.lit(1))], n_buckets=n_buckets)
+    # fixed once, so both uses below see the same numbering
+    numbered = numbered.checkpoint(eager=True)
+    sent = numbered.select(*[F.col(k).alias(f"_fk_{k}") for k in keys], *values, F.col("_k").alias("_src"),
+                           F.explode(F.sequence(F.col("_k"), F.col("_k") + F.lit(preceding))).alias("_t"))
+    framed = sent.groupBy(*[f"_fk_{k}" for k in keys], "_t").agg(*aggs)
+    cond = reduce(lambda x, y: x & y,
+                  [numbered[k].eqNullSafe(framed[f"_fk_{k}"]) for k in keys] + [numbered["_k"] == framed["_t"]])
+    out = numbered.join(framed, cond, "inner")
+    return out.drop(*[f"_fk_{k}" for k in keys], "_t", "_k")

@@ -8,7 +8,7 @@ hash aggregate rather than a per-user fold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.udfs import truncated_div
@@ -98,10 +98,17 @@ def keyed_profile(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
                                           F.col("url").alias("u"))),
         Running("max_ts", "max", F.col("ts")),
     ])
-    w = Window.partitionBy("user").orderBy(*ARRIVAL).rowsBetween(-(n - 1), Window.currentRow)
-    recent = F.transform(F.collect_list(F.struct(F.col("url").alias("u"))).over(w), lambda s: s["u"])
-    return out.select("arrival_seq", "user", "cnt", F.col("_first.u").alias("first_url"),
-                      F.col("url").alias("last_url"), "max_ts", recent.alias("recent"))
+    # The last n urls: the running count numbers a user's clicks 1, 2, ...;
+    # click k is sent to clicks k .. k + n - 1 and gathered per (user, number),
+    # so every group holds at most n entries however busy the user is.
+    out = out.checkpoint(eager=True)
+    sent = out.select("user", F.struct(F.col("cnt").alias("k"), F.col("url").alias("u")).alias("_e"),
+                      F.explode(F.sequence(F.col("cnt"), F.col("cnt") + F.lit(n - 1))).alias("cnt"))
+    recent = sent.groupBy("user", "cnt").agg(F.array_sort(F.collect_list("_e")).alias("_r"))
+    joined = out.join(recent, ["user", "cnt"])
+    urls = F.transform(F.col("_r"), lambda e: e["u"])
+    return joined.select("arrival_seq", "user", "cnt", F.col("_first.u").alias("first_url"),
+                         F.col("url").alias("last_url"), "max_ts", urls.alias("recent"))
 
 
 def expiring_last_value(spark: SparkSession, base: str, as_of=None, ttl: str = "1 hour") -> DataFrame:
@@ -136,11 +143,10 @@ FROM l, a WHERE r.it >= a.as_of - INTERVAL 1 HOUR
 
 def moving_avg_ts(spark: SparkSession, base: str, preceding: int = 3) -> DataFrame:
     """Truncated mean ts over each click and up to 3 before it, per user in event-time order."""
-    w = Window.partitionBy("user").orderBy("ts", "arrival_seq").rowsBetween(-preceding, Window.currentRow)
-    df = clicks(spark, base)
-    total = F.sum(F.col("ts").cast("decimal(38,0)")).over(w)
-    n = F.count(F.lit(1)).over(w)
-    return df.select("arrival_seq", "user", "ts", truncated_div(total, n).alias("avg_ts"))
+    df = clicks(spark, base).select("arrival_seq", "user", "ts")
+    framed = scan.trailing(df, ["user"], ["ts", "arrival_seq"], preceding, ["ts"],
+                           [F.sum(F.col("ts").cast("decimal(38,0)")).alias("_total"), F.count(F.lit(1)).alias("_n")])
+    return framed.select("arrival_seq", "user", "ts", truncated_div(F.col("_total"), F.col("_n")).alias("avg_ts"))
 
 
 MOVING_AVG_TS_SQL = """

@@ -9,7 +9,7 @@ depend on how the scan splits the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import scan, transforms, windows
@@ -154,11 +154,10 @@ WINDOW w AS (PARTITION BY sensor_id ORDER BY ingest_ts, arrival_seq ROWS UNBOUND
 
 def moving_count_avg_temp(spark: SparkSession, base: str, preceding: int = 2) -> DataFrame:
     """Count and mean temperature over each reading and up to 2 before it, in event-time order."""
-    w = (Window.partitionBy("sensor_id").orderBy("ts", "arrival_seq")
-         .rowsBetween(-preceding, Window.currentRow))
-    return readings(spark, base).select("arrival_seq", "sensor_id", "ts",
-                                        F.count(F.lit(1)).over(w).alias("cnt"),
-                                        F.avg("temperature").over(w).alias("avg_temp"))
+    df = readings(spark, base).select("arrival_seq", "sensor_id", "ts", "temperature")
+    framed = scan.trailing(df, ["sensor_id"], ["ts", "arrival_seq"], preceding, ["temperature"],
+                           [F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avg_temp")])
+    return framed.select("arrival_seq", "sensor_id", "ts", "cnt", "avg_temp")
 
 
 MOVING_COUNT_AVG_TEMP_SQL = """

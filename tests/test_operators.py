@@ -69,6 +69,26 @@ def test_running_without_key_spans_all_rows(spark):
     assert got == {r[2]: i + 1 for i, r in enumerate(order)}
 
 
+def test_trailing_frame_matches_python_with_hot_key(spark):
+    rows = _scan_rows()
+    df = spark.createDataFrame(rows, "k STRING, t BIGINT, seq BIGINT, v BIGINT")
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"),
+            F.array_sort(F.collect_list("_src")).alias("pos")]
+    got = {r["seq"]: (r["n"], r["s"], list(r["pos"]))
+           for r in scan.trailing(df, ["k"], ["t", "seq"], 3, ["v"], aggs, n_buckets=5).collect()}
+    by_key = defaultdict(list)
+    for r in rows:
+        by_key[r[0]].append(r)
+    want = {}
+    for key_rows in by_key.values():
+        key_rows.sort(key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(key_rows):
+            frame = key_rows[max(0, i - 3):i + 1]
+            vs = [x[3] for x in frame if x[3] is not None]
+            want[r[2]] = (len(frame), sum(vs) if vs else None, list(range(max(1, i - 2), i + 2)))
+    assert got == want
+
+
 def test_previous_gives_prior_row_of_key(spark):
     rows = _scan_rows()
     df = spark.createDataFrame(rows, "k STRING, t BIGINT, seq BIGINT, v BIGINT")
