@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BKT = "_bkt"
+KEY = "_key"
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ def _order_value(df: DataFrame, c: str) -> Column:
 
 def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None,
                       rel_err: float = 0.001) -> DataFrame:
-    """Add ``_bkt``: the range bucket of ``order_col`` (buckets ascend with it).
+    """Add ``_bkt``: the range bucket of ``order_col`` (buckets ascend with it; nulls get -1).
 
     Bucket bounds are approximate quantiles, found in one pass; only the
     ``n_buckets`` bounds reach the driver.
@@ -63,7 +64,9 @@ def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = Non
     splits = [float("-inf")] + sorted({q for q in qs if q is not None}) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_okey", outputCol="_bktd",
                           handleInvalid="keep").transform(keyed)
-    return bucketed.withColumn(BKT, F.col("_bktd").cast("int")).drop("_okey", "_bktd")
+    # a null order value sorts first, so it takes a bucket ahead of all others
+    bucket = F.coalesce(F.col("_bktd").cast("int"), F.lit(-1))
+    return bucketed.withColumn(BKT, bucket).drop("_okey", "_bktd")
 
 
 def _agg(kind: str, e: Column) -> Column:
@@ -94,29 +97,37 @@ def running(df: DataFrame, keys: list[str], order_cols: list[str], aggs: list[Ru
     """
     lead = bucket_on or order_cols[0]
     b = add_order_buckets(df, lead, n_buckets)
+    # The keys travel as one struct: never null itself, with null fields equal,
+    # so the carry-in join is a plain equi-join on the same (key, bucket)
+    # columns the in-bucket window is partitioned by, and needs no new shuffle
+    # of the large side when it is not broadcast.
+    if keys:
+        b = b.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
+    part = [KEY, BKT] if keys else [BKT]
     frame_end = -1 if exclusive else Window.currentRow
-    w_in = (Window.partitionBy(*keys, BKT).orderBy(*order_cols)
+    w_in = (Window.partitionBy(*part).orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, frame_end))
     inside = b
     for a in aggs:
         inside = inside.withColumn(f"_in_{a.name}", _agg(a.kind, a.expr).over(w_in))
-    totals = b.groupBy(*keys, BKT).agg(*[_agg(a.kind, a.expr).alias(f"_tot_{a.name}") for a in aggs])
-    w_carry = (Window.partitionBy(*keys).orderBy(BKT) if keys else Window.orderBy(BKT)
+    totals = b.groupBy(*part).agg(*[_agg(a.kind, a.expr).alias(f"_tot_{a.name}") for a in aggs])
+    w_carry = (Window.partitionBy(KEY).orderBy(BKT) if keys else Window.orderBy(BKT)
                ).rowsBetween(Window.unboundedPreceding, -1)
     merge_kind = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
-    carry = totals.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(BKT).alias("_cb"),
+    carry = totals.select(*([F.col(KEY).alias("_ck")] if keys else []), F.col(BKT).alias("_cb"),
                           *[_agg(merge_kind[a.kind], F.col(f"_tot_{a.name}")).over(w_carry)
                             .alias(f"_c_{a.name}") for a in aggs])
     if not keys:
         carry = F.broadcast(carry)
-    cond = reduce(lambda x, y: x & y,
-                  [inside[k].eqNullSafe(carry[f"_k_{k}"]) for k in keys] + [inside[BKT] == carry["_cb"]])
+    cond = inside[BKT] == carry["_cb"]
+    if keys:
+        cond = (inside[KEY] == carry["_ck"]) & cond
     joined = inside.join(carry, cond, "inner")
     out = joined
     for a in aggs:
         out = out.withColumn(a.name, _combine(a.kind, F.col(f"_in_{a.name}"), F.col(f"_c_{a.name}")))
-    drop = [f"_in_{a.name}" for a in aggs] + [f"_c_{a.name}" for a in aggs] + [f"_k_{k}" for k in keys]
-    return out.drop(*drop, "_cb", BKT)
+    drop = [f"_in_{a.name}" for a in aggs] + [f"_c_{a.name}" for a in aggs]
+    return out.drop(*drop, "_cb", "_ck", KEY, BKT)
 
 
 def previous(df: DataFrame, keys: list[str], order_cols: list[str], values: list[str],

@@ -89,6 +89,24 @@ def test_trailing_frame_matches_python_with_hot_key(spark):
     assert got == want
 
 
+def test_running_keeps_rows_with_null_order_values(spark):
+    rows = [(k, t, seq, v) for k, t, seq, v in _scan_rows()]
+    rows = [(k, None if seq % 13 == 0 else t, seq, v) for k, t, seq, v in rows]
+    df = spark.createDataFrame(rows, "k STRING, t BIGINT, seq BIGINT, v BIGINT")
+    got = {r["seq"]: r["c"] for r in scan.running(df, ["k"], ["t", "seq"], [Running("c", "count", F.lit(1))],
+                                                 n_buckets=5).collect()}
+    by_key = defaultdict(list)
+    for r in rows:
+        by_key[r[0]].append(r)
+    want = {}
+    for key_rows in by_key.values():
+        # nulls first, as Spark orders an ascending column
+        key_rows.sort(key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[2]))
+        for i, r in enumerate(key_rows):
+            want[r[2]] = i + 1
+    assert got == want
+
+
 def test_previous_gives_prior_row_of_key(spark):
     rows = _scan_rows()
     df = spark.createDataFrame(rows, "k STRING, t BIGINT, seq BIGINT, v BIGINT")
