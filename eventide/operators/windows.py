@@ -157,13 +157,46 @@ def cumulate_agg(df: DataFrame, ts_ms, period, step, keys: list[str], aggs: list
 def session_agg(df: DataFrame, time_col: str, gap, keys: list[str], aggs: list[Column]) -> DataFrame:
     """Per-key sessions: rows at most ``gap`` apart (exactly ``gap`` included) share one.
 
-    ``time_col`` is a timestamp. The session starts at its first row and ends
-    at its last row plus the gap. Spark merges sessions with a sort, so a key
-    with many rows streams through without being buffered whole.
+    ``time_col`` is a timestamp; rows without one belong to no session. The
+    session starts at its first row and ends at its last row plus the gap.
+
+    A session is cut wherever a key's next distinct time is more than ``gap``
+    after the one before it, and a time's session number is the count of cuts
+    up to it. The distinct times are cut into order buckets (as in the prefix
+    scan): each (key, bucket) finds its inner cuts with ``lag``, and a small
+    per-bucket summary gives every bucket the last time and the cut count of
+    the buckets before it. The rows are then aggregated per (key, session), so
+    no step gathers a whole key in one task, however busy it is.
     """
-    gap_ms = parse_duration_ms(gap)
-    out = df.groupBy(*keys, F.session_window(time_col, f"{gap_ms} milliseconds").alias("_sw")).agg(*aggs)
-    return (out.withColumn(WS, F.col("_sw.start")).withColumn(WE, F.col("_sw.end")).drop("_sw"))
+    from pyspark.sql import Window
+
+    from eventide.operators import scan
+
+    gap_us = F.lit(parse_duration_ms(gap) * 1000)
+    key = F.struct(*[F.col(k) for k in keys])
+    timed = (df.withColumn("_tu", F.unix_micros(F.col(time_col))).where(F.col("_tu").isNotNull())
+               .withColumn("_sk", key))
+    times = scan.add_order_buckets(timed.select("_sk", "_tu").distinct(), "_tu")
+    w = Window.partitionBy("_sk", scan.BKT).orderBy("_tu")
+    times = times.withColumn("_lag", F.lag("_tu").over(w))
+    times = times.withColumn("_cut", F.when(F.col("_tu") - F.col("_lag") > gap_us, 1).otherwise(0))
+    times = times.withColumn("_cuts", F.sum("_cut").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = times.groupBy("_sk", scan.BKT).agg(F.min("_tu").alias("_mn"), F.max("_tu").alias("_mx"),
+                                                 F.sum("_cut").alias("_nc"))
+    before = Window.partitionBy("_sk").orderBy(scan.BKT).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_pmx", F.max("_mx").over(before))
+    first_cut = F.when(F.col("_pmx").isNull() | (F.col("_mn") - F.col("_pmx") > gap_us), 1).otherwise(0)
+    summary = summary.withColumn("_fc", first_cut)
+    summary = summary.withColumn("_carry", F.coalesce(F.sum(F.col("_nc") + F.col("_fc")).over(before), F.lit(0)))
+    carry = summary.select(F.col("_sk").alias("_ck"), F.col(scan.BKT).alias("_cb"), "_fc", "_carry")
+    numbered = times.join(carry, (times["_sk"] == carry["_ck"]) & (times[scan.BKT] == carry["_cb"]))
+    sid = numbered.select(F.col("_sk").alias("_ssk"), F.col("_tu").alias("_st"),
+                          (F.col("_carry") + F.col("_fc") + F.col("_cuts")).alias("_sid"))
+    joined = timed.join(sid, (timed["_sk"] == sid["_ssk"]) & (timed["_tu"] == sid["_st"]))
+    out = joined.groupBy(*keys, "_sid").agg(F.min("_tu").alias("_lo"), F.max("_tu").alias("_hi"), *aggs)
+    return (out.withColumn(WS, F.timestamp_micros(F.col("_lo")))
+               .withColumn(WE, F.timestamp_micros(F.col("_hi") + gap_us))
+               .drop("_sid", "_lo", "_hi"))
 
 
 def tumble_distinct_count(df: DataFrame, ts_ms, size, value: str, keys: list[str] | None = None,

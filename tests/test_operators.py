@@ -281,3 +281,41 @@ def test_word_count_over_text_lines(spark, scratch):
         for w in t.split():
             want[w] += 1
     assert got == dict(want)
+
+
+# ---------------------------------------------------------------- session windows
+
+def test_sessions_match_python_with_hot_key(spark):
+    import datetime as dt
+
+    from eventide.operators import windows
+    rng = random.Random(11)
+    rows = []
+    for i in range(500):
+        key = "hot" if i % 3 else f"u{rng.randint(0, 6)}"
+        t = None if i % 41 == 0 else rng.choice([0, 10, 20, 30]) * 1000 + rng.randint(0, 400) * 100
+        rows.append((key, t))
+    rows += [("edge", 0), ("edge", 5000), ("edge", 10000), ("edge", 15001), ("edge", 15001)]
+    df = spark.createDataFrame(rows, "k STRING, t_ms BIGINT").withColumn("t", F.timestamp_millis("t_ms"))
+    got = sorted((r["k"], r["window_start"], r["window_end"], r["n"]) for r in
+                 windows.session_agg(df, "t", "5 seconds", ["k"], [F.count(F.lit(1)).alias("n")]).collect())
+    want = []
+    by_key = defaultdict(list)
+    for k, t in rows:
+        if t is not None:
+            by_key[k].append(t)
+    epoch = dt.datetime(1970, 1, 1)
+    for k, ts in by_key.items():
+        ts.sort()
+        start, last, n = ts[0], ts[0], 0
+        for t in ts:
+            if t - last > 5000:
+                want.append((k, start, last + 5000, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        want.append((k, start, last + 5000, n))
+    to_time = [(k, epoch + dt.timedelta(milliseconds=a), epoch + dt.timedelta(milliseconds=b), n)
+               for k, a, b, n in want]
+    norm_got = [(k, a.replace(tzinfo=None) if a.tzinfo else a, b.replace(tzinfo=None) if b.tzinfo else b, n)
+                for k, a, b, n in got]
+    assert norm_got == sorted(to_time)
