@@ -58,8 +58,8 @@ def walk(nodes: DataFrame, starts: DataFrame, keys: list[str], node_id: str = "i
     level = (nodes.where(F.col(next_id).isNotNull())
                   .select(*keys, F.col(node_id).alias("_from"), F.col(next_id).alias("_to"))
                   .checkpoint(eager=True))
-    levels = [level]
-    while not level.isEmpty():
+    levels = [level] if not level.isEmpty() else []
+    while levels:
         a, b = level.alias("a"), level.alias("b")
         cond = reduce(lambda x, y: x & y, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
                       + [F.col("a._to") == F.col("b._from")])
