@@ -51,16 +51,19 @@ def _order_value(df: DataFrame, c: str) -> Column:
 
 
 def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None,
-                      rel_err: float = 0.001) -> DataFrame:
+                      rel_err: float = 0.001, bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``_bkt``: the range bucket of ``order_col`` (buckets ascend with it; nulls get -1).
 
     Bucket bounds are approximate quantiles, found in one pass; only the
-    ``n_buckets`` bounds reach the driver.
+    ``n_buckets`` bounds reach the driver. ``bounds_from`` is a smaller table
+    with the same ``order_col`` (say, the documents a token table came from)
+    to take the bounds from instead of ``df``; any bounds give exact results.
     """
     n = n_buckets or default_buckets(df.sparkSession)
     keyed = df.withColumn("_okey", _order_value(df, order_col))
+    source = keyed if bounds_from is None else bounds_from.select(_order_value(bounds_from, order_col).alias("_okey"))
     probs = [i / n for i in range(1, n)]
-    qs = keyed.approxQuantile("_okey", probs, rel_err) if probs else []
+    qs = source.approxQuantile("_okey", probs, rel_err) if probs else []
     splits = [float("-inf")] + sorted({q for q in qs if q is not None}) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_okey", outputCol="_bktd",
                           handleInvalid="keep").transform(keyed)
@@ -88,7 +91,7 @@ def _combine(kind: str, inside: Column, carry: Column) -> Column:
 
 def running(df: DataFrame, keys: list[str], order_cols: list[str], aggs: list[Running],
             exclusive: bool = False, n_buckets: int | None = None,
-            bucket_on: str | None = None) -> DataFrame:
+            bucket_on: str | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Add one column per aggregate: its value over the key's rows up to this one.
 
     ``exclusive`` leaves the current row out (the value over earlier rows only;
@@ -96,7 +99,7 @@ def running(df: DataFrame, keys: list[str], order_cols: list[str], aggs: list[Ru
     uniquely, or rows tied in it must be interchangeable.
     """
     lead = bucket_on or order_cols[0]
-    b = add_order_buckets(df, lead, n_buckets)
+    b = add_order_buckets(df, lead, n_buckets, bounds_from=bounds_from)
     # The keys travel as one struct: never null itself, with null fields equal,
     # so the carry-in join is a plain equi-join on the same (key, bucket)
     # columns the in-bucket window is partitioned by, and needs no new shuffle

@@ -61,7 +61,9 @@ def word_count_running(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents")
     occ = docs.select("doc_id", F.posexplode(tokens("text")).alias("pos", "word"))
     occ = occ.withColumn("pos", F.col("pos").cast("int"))
-    out = scan.running(occ, ["word"], ["doc_id", "pos"], [scan.Running("cnt", "count", F.lit(1))])
+    # bucket bounds come from the document ids, so the text is not split an extra time to find them
+    out = scan.running(occ, ["word"], ["doc_id", "pos"], [scan.Running("cnt", "count", F.lit(1))],
+                       bounds_from=docs)
     return out.select("doc_id", "pos", "word", "cnt")
 
 

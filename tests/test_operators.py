@@ -60,6 +60,18 @@ def test_running_matches_python_with_hot_key(spark):
         assert got == _brute_running(rows, exclusive)
 
 
+def test_running_with_bounds_from_another_table_is_exact(spark):
+    rows = _scan_rows()
+    df = spark.createDataFrame(rows, "k STRING, t BIGINT, seq BIGINT, v BIGINT")
+    # bounds from a table covering only part of the range still give exact counts
+    other = spark.createDataFrame([(t,) for t in range(0, 3000, 7)], "t BIGINT")
+    aggs = [Running("c", "count", F.col("v")), Running("s", "sum", F.col("v")),
+            Running("lo", "min", F.col("v")), Running("hi", "max", F.col("v"))]
+    got = {r["seq"]: (r["c"], r["s"], r["lo"], r["hi"])
+           for r in scan.running(df, ["k"], ["t", "seq"], aggs, n_buckets=6, bounds_from=other).collect()}
+    assert got == _brute_running(rows, False)
+
+
 def test_running_without_key_spans_all_rows(spark):
     rows = _scan_rows()
     df = spark.createDataFrame(rows, "k STRING, t BIGINT, seq BIGINT, v BIGINT")
