@@ -48,3 +48,17 @@ r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY cnt DESC, url) AS rn
 SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 600000) * 1000) AS window_end,
        CAST(rnk AS INTEGER) AS rank, url, cnt FROM r WHERE rnk <= 5
 """
+
+
+def hot_urls_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    """The hot-urls leaderboard of every window as printed text: the window end, then rank, url and count."""
+    return hot_urls_report(hot_urls(spark, base))
+
+
+HOT_URLS_LEADERBOARD_SQL = """
+WITH top AS (""" + HOT_URLS_SQL + """)
+SELECT window_start, window_end,
+       'window_end=' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || chr(10) ||
+       string_agg('No.' || rank || ' url=' || coalesce(url, 'null') || ' cnt=' || cnt, chr(10) ORDER BY rank) AS report
+FROM top GROUP BY window_start, window_end
+"""

@@ -18,6 +18,7 @@ from eventide.sources import ingest
 RENDERED_LINES_SQL = "SELECT line FROM (" + clicks.RENDER_CLICK_RECORDS_SQL + ")"
 
 JOBS = [
+    (weblog.hot_urls_leaderboard, weblog.HOT_URLS_LEADERBOARD_SQL),
     (clicks.hop_count_every_4s, clicks.HOP_COUNT_EVERY_4S_SQL),
     (clicks.topn_urls_sliding_top3, clicks.TOPN_URLS_SLIDING_TOP3_SQL),
     (clicks.project_and_filter, clicks.PROJECT_AND_FILTER_SQL),
