@@ -49,7 +49,9 @@ def cut_slices(df: DataFrame, n_slices: int, order: str | None = None) -> DataFr
 def write_slices(sliced: DataFrame, folder: str, cols: list[str], first: int, last: int) -> None:
     """Append slices ``first..last`` of a :func:`cut_slices` result to ``folder``, one file each, in order."""
     for k in range(first, last + 1):
-        (sliced.where(F.col(SLICE) == k).select(*cols).coalesce(1)
+        # repartition, not coalesce: the scan and slice filter stay parallel and
+        # only the slice's own rows meet in the one task that writes its file.
+        (sliced.where(F.col(SLICE) == k).select(*cols).repartition(1)
                .write.mode("append").parquet(folder))
 
 
