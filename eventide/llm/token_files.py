@@ -37,15 +37,18 @@ CODERS = 4096
 BLOCK_TOKENS = 1 << 20
 LOW = np.uint64(1 << 31)  # coder states stay in [LOW, LOW << 32)
 HEADER = struct.Struct("<4sIIIII")  # magic, documents, tokens, coders, words, crc32 of all that follows
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
+# Characters that never join a letter before them in one token.
+PUNCTUATION = b".,:;!?#$%&*|"
 
 
 # ---------------------------------------------------------------- tokens
 
 class WordTokenizer:
-    """Token ids of whole texts, for tokenizers that drop white space and never join across it.
+    """Token ids of whole texts, for lower-casing tokenizers that drop white space and split punctuation from words.
 
-    For those, a text's ids are those of its words in a row, so each word is
+    For those, a text's ids are those of its words in a row, and a word's are
+    those of its letters and of the punctuation behind them. So each piece is
     encoded once and then looked up.
     """
 
@@ -53,19 +56,35 @@ class WordTokenizer:
         self.tokenizer, self.end = Tokenizer.from_file(path), np.array([end_id], "<u4").tobytes()
         self.known: dict[bytes, bytes] = {}
 
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Encode new pieces as one text and cut the ids at the pieces' borders."""
+        marked = [p for p in pieces if b"<|" in p]  # may hold a special token, which is found case by case
+        plain = [p for p in pieces if b"<|" not in p]
+        for p in marked:
+            self.known[p] = np.array(self.tokenizer.encode(p.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        texts = [p.decode() for p in plain]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        starts = np.cumsum([0] + [len(t) + 1 for t in texts])
+        cuts = 4 * np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), starts)
+        self.known.update((p, ids[a:b]) for p, a, b in zip(plain, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of every text as little-endian 32-bit numbers, the end id last."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        out = []
-        for text in texts:
-            words = (text or b"").split()
-            new = [w for w in set(words) if w not in self.known]
-            if new:
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-            out.append(b"".join(map(self.known.__getitem__, words)) + self.end)
-        return out
+        split = [(text or b"").split() for text in texts]
+        new = {w for words in split for w in words if w not in self.known}
+        parts = {}
+        for word in new:
+            low = word if b"<|" in word else word.lower()
+            core = low.rstrip(PUNCTUATION)
+            parts[word] = (core, low[len(core):]) if core and core.decode()[-1].isalpha() and b"<|" not in low else (low,)
+        pieces = {p for two in parts.values() for p in two if p and p not in self.known}
+        if pieces:
+            self._learn(list(pieces))
+        self.known.update([(w, b"".join([self.known[p] for p in two if p])) for w, two in parts.items()])
+        return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
 
 
 def token_ids(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end_id: int) -> DataFrame:
