@@ -31,3 +31,9 @@ def read_range(folder: str, name: str, offset: int, length: int) -> bytes:
     system, path = _at(folder)
     with system.open_input_file(f"{path}/{name}") as file:
         return file.read_at(length, offset)
+
+
+def file_size(folder: str, name: str) -> int:
+    """Bytes in a file."""
+    system, path = _at(folder)
+    return system.get_file_info(f"{path}/{name}").size
