@@ -37,7 +37,8 @@ CODERS = 4096
 BLOCK_TOKENS = 1 << 20
 LOW = np.uint64(1 << 31)  # coder states stay in [LOW, LOW << 32)
 HEADER = struct.Struct("<4sIIIII")  # magic, documents, tokens, coders, words, crc32 of all that follows
-CACHED_WORDS = 800_000
+CACHED_WORDS = 250_000
+TOGETHER_BYTES = 4 << 20
 # Characters that never join a letter before them in one token.
 PUNCTUATION = b".,:;!?#$%&*|"
 
@@ -69,22 +70,40 @@ class WordTokenizer:
         cuts = 4 * np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), starts)
         self.known.update((p, ids[a:b]) for p, a, b in zip(plain, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
 
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Ids of every text as little-endian 32-bit numbers, the end id last."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
+        """Ids of every text as little-endian 32-bit numbers, the end id last; a few megabytes of text at a time."""
+        part, size = [], 0
+        for text in texts:
+            part.append(text)
+            size += len(text or b"")
+            if size >= TOGETHER_BYTES:
+                yield from self._encode(part)
+                part, size = [], 0
+        yield from self._encode(part)
+
+    def _encode(self, texts: list[bytes | None]) -> list[bytes]:
         split = [(text or b"").split() for text in texts]
-        new = {w for words in split for w in words if w not in self.known}
-        parts = {}
-        for word in new:
-            low = word if b"<|" in word else word.lower()
+        words = set().union(*split).difference(self.known)
+        parts, before = {}, len(self.known)
+        for word in words:
+            low = word.lower()
             core = low.rstrip(PUNCTUATION)
-            parts[word] = (core, low[len(core):]) if core and core.decode()[-1].isalpha() and b"<|" not in low else (low,)
-        pieces = {p for two in parts.values() for p in two if p and p not in self.known}
+            if b"<|" in word:
+                parts[word] = (word,)
+            elif core != low and core and (core[-1:].isalpha() or core[-1] > 127 and core.decode()[-1].isalpha()):
+                parts[word] = (core, low[len(core):])
+            else:
+                parts[word] = (low,)
+        pieces = {p for own in parts.values() for p in own}.difference(self.known)
         if pieces:
             self._learn(list(pieces))
-        self.known.update([(w, b"".join([self.known[p] for p in two if p])) for w, two in parts.items()])
-        return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
+        known = self.known
+        known.update([(w, known[own[0]] if len(own) == 1 else known[own[0]] + known[own[1]]) for w, own in parts.items()])
+        out = [b"".join(map(known.__getitem__, own)) + self.end for own in split]
+        if before > CACHED_WORDS:  # full: the early, frequent words stay and the new ones go again
+            for word in words | pieces:
+                known.pop(word, None)
+        return out
 
 
 def token_ids(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end_id: int) -> DataFrame:
