@@ -38,7 +38,7 @@ BLOCK_TOKENS = 1 << 20
 LOW = np.uint64(1 << 31)  # coder states stay in [LOW, LOW << 32)
 HEADER = struct.Struct("<4sIIIII")  # magic, documents, tokens, coders, words, crc32 of all that follows
 CACHED_WORDS = 250_000
-TOGETHER_BYTES = 4 << 20
+TOGETHER_BYTES = 8 << 20
 # Characters that never join a letter before them in one token.
 PUNCTUATION = b".,:;!?#$%&*|"
 
@@ -54,24 +54,30 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str, end_id: int):
-        self.tokenizer, self.end = Tokenizer.from_file(path), np.array([end_id], "<u4").tobytes()
+        self.tokenizer = Tokenizer.from_file(path)
+        # 16-bit ids where the vocabulary allows it; the first byte of a packed text tells the width
+        self.width = 2 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        self.mark, self.end = bytes([self.width]), self._pack([end_id])
         self.known: dict[bytes, bytes] = {}
 
+    def _pack(self, ids: list[int]) -> bytes:
+        return np.array(ids, f"<u{self.width}").tobytes()
+
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode new pieces as one text and cut the ids at the pieces' borders."""
         marked = [p for p in pieces if b"<|" in p]  # may hold a special token, which is found case by case
         plain = [p for p in pieces if b"<|" not in p]
         for p in marked:
-            self.known[p] = np.array(self.tokenizer.encode(p.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            self.known[p] = self._pack(self.tokenizer.encode(p.decode(), add_special_tokens=False).ids)
         texts = [p.decode() for p in plain]
         found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
+        ids = self._pack(found.ids)
         starts = np.cumsum([0] + [len(t) + 1 for t in texts])
-        cuts = 4 * np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), starts)
+        cuts = self.width * np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), starts)
         self.known.update((p, ids[a:b]) for p, a, b in zip(plain, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
-        """Ids of every text as little-endian 32-bit numbers, the end id last; a few megabytes of text at a time."""
+        """Packed ids of every text, the end id last; a few megabytes of text at a time. See :func:`unpack`."""
         part, size = [], 0
         for text in texts:
             part.append(text)
@@ -82,7 +88,8 @@ class WordTokenizer:
         yield from self._encode(part)
 
     def _encode(self, texts: list[bytes | None]) -> list[bytes]:
-        split = [(text or b"").split() for text in texts]
+        # special tokens are found in the text as written, so texts that may hold one keep their case
+        split = [(text if b"<|" in text else text.lower()).split() if text else [] for text in texts]
         words = set().union(*split).difference(self.known)
         parts, before = {}, len(self.known)
         for word in words:
@@ -99,7 +106,7 @@ class WordTokenizer:
             self._learn(list(pieces))
         known = self.known
         known.update([(w, known[own[0]] if len(own) == 1 else known[own[0]] + known[own[1]]) for w, own in parts.items()])
-        out = [b"".join(map(known.__getitem__, own)) + self.end for own in split]
+        out = [b"".join([self.mark, *map(known.__getitem__, own), self.end]) for own in split]
         if before > CACHED_WORDS:  # full: the early, frequent words stay and the new ones go again
             for word in words | pieces:
                 known.pop(word, None)
@@ -115,19 +122,13 @@ def token_ids(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end_id: i
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if not tools:
             tools["words"] = WordTokenizer(tokenizer, end_id)
-        found = tools["words"].encode(texts.cast(pa.binary()).to_pylist())
-        return pa.array([pack(ids) for ids in found], pa.binary())
+        return pa.array(tools["words"].encode(texts.cast(pa.binary()).to_pylist()), pa.binary())
 
     return docs.select(F.col(doc_id).cast("long").alias("_id"), encode(F.col(text)).alias("_ids"))
 
 
-def pack(ids: bytes) -> bytes:
-    """Little-endian 32-bit ids as 16-bit ones where all fit, behind a byte that tells the width."""
-    wide = np.frombuffer(ids, "<u4")
-    return b"\x04" + ids if wide.max(initial=0) > 0xFFFF else b"\x02" + wide.astype("<u2").tobytes()
-
-
 def unpack(packed: bytes) -> np.ndarray:
+    """The ids of a packed text: a byte for their width, then little-endian numbers of that width."""
     return np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype(np.uint32)
 
 
