@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +44,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def portions(batch: pa.RecordBatch, text: str, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of whole rows, each closed once its texts reach ``size`` bytes."""
+    start, held = 0, 0
+    for i, n in enumerate(pc.binary_length(batch[text]).to_pylist()):
+        held += n or 0
+        if held >= size:
+            yield batch.slice(start, i + 1 - start)
+            start, held = i + 1, 0
+    if start < batch.num_rows:
+        yield batch.slice(start)

@@ -24,7 +24,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import stored
+from eventide.llm.common import portions, stored
 from eventide.llm.recurrent import GatedModel
 from eventide.session import ship_package
 from eventide.sources.tables import read_table
@@ -34,6 +34,7 @@ TABLE_WORDS = 100_000  # words whose counts every task holds
 HELD_OUT = (7, 2)  # documents whose id hash leaves 2 when divided by 7 are never learned from
 TRAINING_SHARE = 12  # one training document in so many trains the weights
 CHUNK = 4096
+TOGETHER_BYTES = 10 << 20  # text that a task scores side by side
 
 SCORED = ("_row bigint, doc_id bigint, held_out boolean, n_tokens bigint, known bigint, logs double, model double, "
           "rare array<bigint>")
@@ -140,7 +141,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, flat = shared.value
         model, rare_log = GatedModel(words.frequencies).load(flat), math.log10(max(words.rare_total, 1))
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, "_text", TOGETHER_BYTES)):
             ids, texts, out, sequences = batch["_id"].to_pylist(), batch["_text"].cast(pa.binary()).to_pylist(), [], []
             for row, one, text in zip(batch["_row"].to_pylist(), ids, texts, strict=True):
                 own = (text or b"").lower().split()
