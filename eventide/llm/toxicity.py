@@ -29,7 +29,7 @@ from eventide.sources.tables import read_table
 
 # The labelled documents that a model is fitted on: at most so many of each kind,
 # and of each document at most so many distinct words.
-TOXIC_SAMPLE, ORDINARY_SAMPLE, SAMPLE_WORDS = 1500, 4500, 3000
+TOXIC_SAMPLE, ORDINARY_SAMPLE, SAMPLE_WORDS = 1000, 3000, 2000
 # Bytes of a word (with its marks) that are compared, and those written in capitals so
 # that the start of a word never matches the inside of another one.
 WINDOW, CAPITALS = 12, 5
@@ -60,11 +60,14 @@ def _compressor(pieces: list[bytes]) -> zstd.ZstdCompressor:
 
 def distinctive_pieces(own: list[set[bytes]], other: list[set[bytes]], limit: int = PIECES) -> list[bytes]:
     """Word beginnings that cover the texts ``own`` several times over and hardly occur in ``other``."""
-    holders: dict[bytes, list[int]] = defaultdict(list)
-    for i, words in enumerate(own):
-        for piece in {w[:n] for w in words for n in range(SHORTEST_MATCH, len(w) + 1)}:
-            holders[piece].append(i)
-    holders = {p: texts for p, texts in holders.items() if len(texts) >= 3}
+    holders: dict[bytes, list[int]] = {}
+    for n in range(SHORTEST_MATCH, WINDOW + 1):
+        # a beginning is common enough only if the one a byte shorter is
+        level: dict[bytes, list[int]] = defaultdict(list)
+        for i, words in enumerate(own):
+            for piece in {w[:n] for w in words if len(w) >= n and (n == SHORTEST_MATCH or w[:n - 1] in holders)}:
+                level[piece].append(i)
+        holders.update((p, texts) for p, texts in level.items() if len(texts) >= 3)
     foreign: Counter[bytes] = Counter()
     for words in other:
         foreign.update(p for p in {w[:n] for w in words for n in range(SHORTEST_MATCH, len(w) + 1)} if p in holders)
@@ -143,7 +146,8 @@ def fit(texts: list[list[str]], toxic: list[bool], ordinary_weight: float = 1.0)
     Two thirds train the dictionaries, every third text of a kind calibrates the
     distances. Without toxic texts nothing is ever called toxic.
     """
-    windows = [{_window(w.encode()) for w in words if w} for words in texts]
+    same: dict[bytes, bytes] = {}  # one object for each window, however many texts have it
+    windows = [{same.setdefault(x, x) for x in (_window(w.encode()) for w in words if w)} for words in texts]
     kinds = [[w for w, t in zip(windows, toxic, strict=True) if t is kind] for kind in (True, False)]
     train = [[w for i, w in enumerate(kind) if i % 3] for kind in kinds]
     model = ToxicityModel(distinctive_pieces(*train), distinctive_pieces(train[1][:len(train[0])], train[0]), [0.0])
