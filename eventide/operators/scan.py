@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.session import checkpoint_dir
+
 BKT = "_bkt"
 KEY = "_key"
 
@@ -51,11 +53,11 @@ def _order_value(df: DataFrame, c: str) -> Column:
 
 
 def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None,
-                      rel_err: float = 0.001, bounds_from: DataFrame | None = None) -> DataFrame:
+                      bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``_bkt``: the range bucket of ``order_col`` (buckets ascend with it; nulls get -1).
 
-    Bucket bounds are approximate quantiles, found in one pass; only the
-    ``n_buckets`` bounds reach the driver. ``bounds_from`` is a smaller table
+    Bucket bounds are approximate quantiles, found in one pass with an error of a
+    quarter bucket; only the ``n_buckets`` bounds reach the driver. ``bounds_from`` is a smaller table
     with the same ``order_col`` (say, the documents a token table came from)
     to take the bounds from instead of ``df``; any bounds give exact results.
     """
@@ -63,8 +65,9 @@ def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = Non
     keyed = df.withColumn("_okey", _order_value(df, order_col))
     source = keyed if bounds_from is None else bounds_from.select(_order_value(bounds_from, order_col).alias("_okey"))
     probs = [i / n for i in range(1, n)]
-    qs = source.approxQuantile("_okey", probs, rel_err) if probs else []
-    splits = [float("-inf")] + sorted({q for q in qs if q is not None}) + [float("inf")]
+    qs = source.approxQuantile("_okey", probs, 1 / (4 * n)) if probs else []
+    # a table without order values has no quantiles; any one bound will do for it
+    splits = [float("-inf")] + (sorted(set(qs)) or [0.0]) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_okey", outputCol="_bktd",
                           handleInvalid="keep").transform(keyed)
     # a null order value sorts first, so it takes a bucket ahead of all others
@@ -157,6 +160,7 @@ def trailing(df: DataFrame, keys: list[str], order_cols: list[str], preceding: i
     """
     numbered = running(df, keys, order_cols, [Running("_k", "count", F.lit(1))], n_buckets=n_buckets)
     # fixed once, so both uses below see the same numbering
+    checkpoint_dir(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
     sent = numbered.select(*[F.col(k).alias(f"_fk_{k}") for k in keys], *values, F.col("_k").alias("_src"),
                            F.explode(F.sequence(F.col("_k"), F.col("_k") + F.lit(preceding))).alias("_t"))

@@ -8,10 +8,13 @@ cell, so a hot row spreads over its qualifiers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import ranking
+from eventide.session import scratch_path
 from eventide.sources.tables import read_table
 
 CELL = ["row_key", "family", "qualifier"]
@@ -35,11 +38,18 @@ def newest(cells: DataFrame) -> DataFrame:
     return best.select(*CELL, F.col("_n.version").alias("version"), F.col("_n.value").alias("value"))
 
 
+def _match(puts: DataFrame, markers: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join delete markers to the Puts with the same ``keys``; null matches null, as in grouping."""
+    markers = markers.withColumnsRenamed({k: f"_m_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in keys])
+    return puts.join(markers, same, how).drop(*[f"_m_{k}" for k in keys])
+
+
 def drop_family_deletes(puts: DataFrame, log: DataFrame) -> DataFrame:
     """Puts not masked by a DeleteFamily of their row and family with a version >= theirs."""
     fam = (log.where(F.col("kind") == "DeleteFamily").groupBy("row_key", "family")
               .agg(F.max("version").alias("_fam_v")))
-    joined = puts.join(fam, ["row_key", "family"], "left")
+    joined = _match(puts, fam, ["row_key", "family"], "left")
     return joined.where(F.col("_fam_v").isNull() | (F.col("version") > F.col("_fam_v"))).drop("_fam_v")
 
 
@@ -47,7 +57,7 @@ def drop_column_deletes(puts: DataFrame, log: DataFrame) -> DataFrame:
     """Puts not masked by a Delete of their exact version or a DeleteColumn with a version >= theirs."""
     exact = log.where(F.col("kind") == "Delete").select(*CELL, "version").distinct()
     upto = (log.where(F.col("kind") == "DeleteColumn").groupBy(*CELL).agg(F.max("version").alias("_col_v")))
-    kept = puts.join(exact, CELL + ["version"], "left_anti").join(upto, CELL, "left")
+    kept = _match(_match(puts, exact, CELL + ["version"], "left_anti"), upto, CELL, "left")
     return kept.where(F.col("_col_v").isNull() | (F.col("version") > F.col("_col_v"))).drop("_col_v")
 
 
@@ -61,9 +71,18 @@ def cells_apply_mutations(spark: SparkSession, base: str) -> DataFrame:
     return apply_mutations(mutations(spark, base))
 
 
-def write_snapshot(state: DataFrame, table: str) -> None:
-    """Replace the snapshot table ``table`` with a new state in one catalog operation."""
-    state.write.mode("overwrite").format("parquet").saveAsTable(table)
+def write_snapshot(state: DataFrame, view: str) -> str:
+    """Store ``state`` in a new folder, then point the catalog view ``view`` at it; returns the folder.
+
+    Readers of the view see the previous snapshot until the switch, which is one
+    catalog change. Earlier folders stay, so queries that began on them can end.
+    """
+    spark = state.sparkSession
+    folder = scratch_path(spark, "snapshot")
+    state.write.parquet(folder)
+    verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+    spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+    return folder
 
 
 CELLS_APPLY_MUTATIONS_SQL = """
@@ -73,10 +92,12 @@ f AS (SELECT row_key, family, max(version) AS fv FROM cell_mutations WHERE kind
 c AS (SELECT row_key, family, qualifier, max(version) AS cv FROM cell_mutations WHERE kind = 'DeleteColumn' GROUP BY ALL),
 d AS (SELECT DISTINCT row_key, family, qualifier, version FROM cell_mutations WHERE kind = 'Delete'),
 k AS (SELECT p.* FROM p
-      LEFT JOIN f USING (row_key, family) LEFT JOIN c USING (row_key, family, qualifier)
+      LEFT JOIN f ON f.row_key IS NOT DISTINCT FROM p.row_key AND f.family IS NOT DISTINCT FROM p.family LEFT JOIN c ON c.row_key IS NOT DISTINCT FROM p.row_key AND c.family IS NOT DISTINCT FROM p.family
+                  AND c.qualifier IS NOT DISTINCT FROM p.qualifier
       WHERE (fv IS NULL OR p.version > fv) AND (cv IS NULL OR p.version > cv)
-        AND NOT EXISTS (SELECT 1 FROM d WHERE d.row_key = p.row_key AND d.family = p.family
-                        AND d.qualifier = p.qualifier AND d.version = p.version))
+        AND NOT EXISTS (SELECT 1 FROM d WHERE d.row_key IS NOT DISTINCT FROM p.row_key
+                        AND d.family IS NOT DISTINCT FROM p.family
+                        AND d.qualifier IS NOT DISTINCT FROM p.qualifier AND d.version = p.version))
 SELECT row_key, family, qualifier, max(version) AS version, arg_max_null(value, version) AS value FROM k GROUP BY ALL
 """
 
@@ -127,7 +148,7 @@ CELLS_DELETE_FAMILY_SQL = """
 WITH p AS (SELECT row_key, family, qualifier, version, arg_max_null(value, mutation_seq) AS value
            FROM cell_mutations WHERE kind = 'Put' GROUP BY ALL),
 f AS (SELECT row_key, family, max(version) AS fv FROM cell_mutations WHERE kind = 'DeleteFamily' GROUP BY ALL)
-SELECT p.row_key, p.family, p.qualifier, p.version, p.value FROM p LEFT JOIN f USING (row_key, family)
+SELECT p.row_key, p.family, p.qualifier, p.version, p.value FROM p LEFT JOIN f ON f.row_key IS NOT DISTINCT FROM p.row_key AND f.family IS NOT DISTINCT FROM p.family
 WHERE fv IS NULL OR p.version > fv
 """
 
@@ -143,9 +164,11 @@ WITH p AS (SELECT row_key, family, qualifier, version, arg_max_null(value, mutat
            FROM cell_mutations WHERE kind = 'Put' GROUP BY ALL),
 c AS (SELECT row_key, family, qualifier, max(version) AS cv FROM cell_mutations WHERE kind = 'DeleteColumn' GROUP BY ALL),
 d AS (SELECT DISTINCT row_key, family, qualifier, version FROM cell_mutations WHERE kind = 'Delete'),
-k AS (SELECT p.* FROM p LEFT JOIN c USING (row_key, family, qualifier)
+k AS (SELECT p.* FROM p LEFT JOIN c ON c.row_key IS NOT DISTINCT FROM p.row_key AND c.family IS NOT DISTINCT FROM p.family
+                  AND c.qualifier IS NOT DISTINCT FROM p.qualifier
       WHERE (cv IS NULL OR p.version > cv)
-        AND NOT EXISTS (SELECT 1 FROM d WHERE d.row_key = p.row_key AND d.family = p.family
-                        AND d.qualifier = p.qualifier AND d.version = p.version))
+        AND NOT EXISTS (SELECT 1 FROM d WHERE d.row_key IS NOT DISTINCT FROM p.row_key
+                        AND d.family IS NOT DISTINCT FROM p.family
+                        AND d.qualifier IS NOT DISTINCT FROM p.qualifier AND d.version = p.version))
 SELECT row_key, family, qualifier, max(version) AS version, arg_max_null(value, version) AS value FROM k GROUP BY ALL
 """

@@ -137,21 +137,21 @@ FROM c WHERE prior IS NULL OR ws + 10000 > prior - 2000 GROUP BY url, ws
 """
 
 
-def _window_fire_points(tagged: DataFrame, size_ms: int, delay_ms: int) -> DataFrame:
-    """For each window end ``e``, the click at which the watermark first reaches ``e``.
+def _window_fire_points(tagged: DataFrame, ends: DataFrame, delay_ms: int) -> DataFrame:
+    """For each window end in ``ends`` (column ``_we``), the click at which the watermark first reaches it.
 
-    Only clicks that raise the running maximum move the watermark; a click
-    raising it from ``p`` to ``t`` closes the windows with
-    ``p - delay < e <= t - delay``. Those ends are a short run of the window
-    grid, so exploding them keeps the table as small as the number of windows.
+    Only clicks that raise the running maximum move the watermark. They and the
+    window ends are put in one order, latest first; the last such click before
+    an end is the one that closes it. An end that no click reaches gets null.
     """
-    prior = F.coalesce(F.col("_prior"), F.col("ts"))
     raises = tagged.where(F.col("_prior").isNull() | (F.col("ts") > F.col("_prior")))
-    first_end = floor_to(prior - F.lit(delay_ms), size_ms) + F.lit(size_ms)
-    last_end = floor_to(F.col("ts") - F.lit(delay_ms), size_ms)
-    return (raises.where(last_end >= first_end)
-                  .select(F.explode(F.sequence(first_end, last_end, F.lit(size_ms))).alias("_we"),
-                          F.col("arrival_seq").alias("fired_at_seq")))
+    points = (raises.select((F.lit(delay_ms) - F.col("ts")).alias("_v"), F.lit(0).alias("_end"), "arrival_seq",
+                            F.lit(None).cast("long").alias("_we"))
+              .unionByName(ends.select((-F.col("_we")).alias("_v"), F.lit(1).alias("_end"),
+                                       F.lit(None).cast("long").alias("arrival_seq"), "_we")))
+    closest = F.when(F.col("_end") == 0, F.struct("_v", "arrival_seq"))
+    found = scan.running(points, [], ["_v", "_end"], [Running("_by", "max", closest)])
+    return found.where(F.col("_end") == 1).select("_we", F.col("_by.arrival_seq").alias("fired_at_seq"))
 
 
 def late_url_counts(spark: SparkSession, base: str, delay_ms: int = 2000, lateness_ms: int = 60000,
@@ -169,7 +169,8 @@ def late_url_counts(spark: SparkSession, base: str, delay_ms: int = 2000, latene
     tagged = tagged.checkpoint(eager=True)
     on_time = (tagged.where(F.col("_state") == "on_time").groupBy("url", "_ws")
                      .agg(F.count(F.lit(1)).alias("_base")))
-    fires = _window_fire_points(tagged, size_ms, delay_ms)
+    ends = on_time.select((F.col("_ws") + F.lit(size_ms)).alias("_we")).distinct()
+    fires = _window_fire_points(tagged, ends, delay_ms)
     fired = (on_time.join(fires, on_time["_ws"] + F.lit(size_ms) == fires["_we"], "left")
                     .select("url", "_ws", F.col("_base").alias("cnt"), "fired_at_seq"))
     late = tagged.where(F.col("_state") == "revision")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.udfs import truncated_div
 from eventide.operators import scan
 from eventide.operators.scan import Running
+from eventide.session import checkpoint_dir
 from eventide.sources.tables import read_table
 
 ARRIVAL = ["ingest_ts", "arrival_seq"]
@@ -101,6 +102,7 @@ def keyed_profile(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     # The last n urls: the running count numbers a user's clicks 1, 2, ...;
     # click k is sent to clicks k .. k + n - 1 and gathered per (user, number),
     # so every group holds at most n entries however busy the user is.
+    checkpoint_dir(spark)
     out = out.checkpoint(eager=True)
     sent = out.select("user", F.struct(F.col("cnt").alias("k"), F.col("url").alias("u")).alias("_e"),
                       F.explode(F.sequence(F.col("cnt"), F.col("cnt") + F.lit(n - 1))).alias("cnt"))
@@ -120,8 +122,8 @@ def expiring_last_value(spark: SparkSession, base: str, as_of=None, ttl: str = "
     from eventide.functions.time import parse_duration_ms
     df = _user_clicks(spark, base)
     if as_of is None:
-        # a single scalar: the latest arrival time
-        as_of = df.agg(F.max("ingest_ts")).first()[0]
+        # a single scalar: the latest arrival time of any click, also one without a user
+        as_of = read_table(spark, base, "page_clicks").agg(F.max("ingest_ts")).first()[0]
     cutoff = F.lit(as_of).cast("timestamp")
     ttl_us = parse_duration_ms(ttl) * 1000
     scoped = df.where(F.col("ingest_ts") <= cutoff)
@@ -133,7 +135,7 @@ def expiring_last_value(spark: SparkSession, base: str, as_of=None, ttl: str = "
 
 EXPIRING_LAST_VALUE_SQL = """
 WITH c AS (SELECT * FROM page_clicks WHERE "user" IS NOT NULL),
-a AS (SELECT max(ingest_ts) AS as_of FROM c),
+a AS (SELECT max(ingest_ts) AS as_of FROM page_clicks),
 l AS (SELECT "user", arg_max({'seq': arrival_seq, 'url': url, 'ts': ts, 'it': ingest_ts}, (epoch_us(ingest_ts), arrival_seq)) AS r
       FROM c GROUP BY "user")
 SELECT "user", r.seq AS arrival_seq, r.url AS url, r.ts AS ts, r.it AS ingest_ts

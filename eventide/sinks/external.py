@@ -1,60 +1,26 @@
 """Delivery to external stores from the executors: key-value hashes, search
 indexes, wide-column cells and buffered receivers.
 
-Each sink is a payload DataFrame plus a small per-partition writer. The
-writer opens one client per task (``client_factory(partition_id)``), sends
-the partition's rows in bounded groups, and closes the client, also on
-failure. Writes are keyed (hash field, document id, cell and version, or
-batch and group number), so a retried task replaces what it wrote before
-instead of adding to it.
-
-The file-backed clients here stand in for a real store in tests and local
-runs: each task writes its own JSON-lines file, replaced atomically.
+Each sink is a payload DataFrame and a client that the caller names. A task
+opens one client (``client_factory(partition_id)``), sends its rows in bounded
+groups and closes the client, also on failure. Writes are keyed (hash field,
+document id, cell and version), so a retried task replaces what it wrote before
+instead of adding to it. What is sent is first stored with Spark's own writer in
+the cluster's shared folder.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.session import ship_package
 
 
-class FileStoreClient:
-    """Writes records as JSON lines to ``<folder>/<tag>-<partition>.jsonl``; replaces that file on retry."""
-
-    def __init__(self, folder: str, tag: str, partition_id: int):
-        os.makedirs(folder, exist_ok=True)
-        self.final = os.path.join(folder, f"{tag}-{partition_id:05d}.jsonl")
-        self.tmp = os.path.join(folder, f".{tag}-{partition_id:05d}-{uuid.uuid4().hex}.tmp")
-        self.fh = open(self.tmp, "w", encoding="utf-8")
-
-    def send(self, records: list[dict]) -> None:
-        for r in records:
-            self.fh.write(json.dumps(r, ensure_ascii=False) + "\n")
-
-    def commit(self) -> None:
-        self.fh.close()
-        os.replace(self.tmp, self.final)
-
-    def abort(self) -> None:
-        self.fh.close()
-        if os.path.exists(self.tmp):
-            os.remove(self.tmp)
-
-
-def file_client_factory(folder: str, tag: str) -> Callable[[int], FileStoreClient]:
-    def make(partition_id: int) -> FileStoreClient:
-        return FileStoreClient(folder, tag, partition_id)
-    return make
-
-
 def deliver(df: DataFrame, client_factory: Callable[[int], object], group_size: int = 1000) -> None:
     """Send every row of ``df`` from the executors, ``group_size`` rows per request."""
     ship_package(df.sparkSession)
@@ -78,9 +44,10 @@ def deliver(df: DataFrame, client_factory: Callable[[int], object], group_size:
     df.foreachPartition(run)
 
 
-def read_store(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read back every committed record of a file-backed store."""
-    return spark.read.schema(schema).option("pathGlobFilter", "*.jsonl").json(folder)
+def write_records(payload: DataFrame, folder: str) -> DataFrame:
+    """Store the records below ``folder``, which the whole cluster shares, and read them back."""
+    payload.write.parquet(folder)
+    return payload.sparkSession.read.schema(payload.schema).parquet(folder)
 
 
 # ---------------------------------------------------------------- payloads
@@ -110,32 +77,39 @@ def cells_payload(df: DataFrame, row_key, family: str, qualifier, version, value
         ["row_key", "family", "qualifier", "version"])
 
 
-def dedupe_read_back(df: DataFrame, key: list[str]) -> DataFrame:
-    """The store's view: one record per key (a keyed write replaces the earlier one)."""
-    return df.dropDuplicates(key)
-
-
 # ---------------------------------------------------------------- buffered delivery
 
-def buffered_writer(folder: str, group_size: int = 10) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function delivering each micro-batch in groups of at most ``group_size``.
+def write_groups(batch: DataFrame, folder: str, group_size: int = 10) -> None:
+    """Replace ``folder`` with the rows of ``batch`` in groups of at most ``group_size``.
 
-    Every partition's remainder is flushed at the end of the batch. Files are
-    named by batch id and partition, so replaying a batch after a restart
-    replaces its files and delivers nothing twice.
+    Row ids run on within a partition, so rows next to each other share a group;
+    the last group of a partition holds what is left.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        deliver(batch, file_client_factory(folder, f"batch{batch_id:08d}"), group_size)
-    return write_batch
+    groups = (batch.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("_id"))
+              .groupBy(F.floor(F.col("_id") / group_size).alias("group_no")).agg(F.collect_list("row").alias("rows")))
+    groups.write.mode("overwrite").parquet(folder)
 
 
 def stream_buffered(stream_df: DataFrame, folder: str, checkpoint: str, group_size: int = 10,
                     trigger: dict | None = None):
-    """Deliver a stream in groups of ``group_size`` with exactly-once results across restarts."""
-    return (stream_df.writeStream.foreachBatch(buffered_writer(folder, group_size))
+    """Deliver a stream in groups, one folder per micro-batch.
+
+    A batch that runs again after a restart replaces its whole folder, whatever
+    its partitions are then, so no row is lost or delivered twice.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_groups(batch, f"{folder}/batch={batch_id}", group_size)
+
+    return (stream_df.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
+def read_groups(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Every row that the receiver holds."""
+    stored = T.StructType().add("group_no", T.LongType()).add("rows", T.ArrayType(schema))
+    return spark.read.schema(stored).parquet(folder).select(F.inline("rows"))
+
+
 # ---------------------------------------------------------------- per-task resources
 
 def map_with_resource(df: DataFrame, open_resource: Callable[[], object], close_resource: Callable[[object], None],

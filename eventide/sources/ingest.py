@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from eventide.sources.tables import read_table
 
-INT_TEXT = r"^-?[0-9]+$"
-ACCESS_TIME_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INT_TEXT = r"^-?[0-9]+\z"
+ACCESS_TIME_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 ACCESS_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 
 
@@ -22,7 +22,8 @@ def parse_click_csv(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     A line splits at every comma and must have exactly 3 fields; each field
     is trimmed of spaces and tabs; user and url must be non-empty and ts a
-    base-10 BIGINT.
+    base-10 BIGINT. A ts beyond the range of timestamps is valid and has a null
+    ``event_time``.
     """
     parts = F.split(F.col(line_col), ",", -1)
     user, url, ts_txt = [F.btrim(F.get(parts, i), F.lit(" \t")) for i in range(3)]
@@ -39,7 +40,7 @@ def parse_click_csv(lines: DataFrame, line_col: str = "line") -> DataFrame:
                          F.when(F.col("_reason").isNull(), user).alias("user"),
                          F.when(F.col("_reason").isNull(), url).alias("url"),
                          F.when(F.col("_reason").isNull(), ts_val).alias("ts"),
-                         F.when(F.col("_reason").isNull(), F.timestamp_millis(ts_val)).alias("event_time"),
+                         F.when(F.col("_reason").isNull(), F.timestamp_micros(F.try_multiply(ts_val, F.lit(1000)))).alias("event_time"),
                          F.col("_reason").isNull().alias("valid"),
                          F.col("_reason").alias("reject_reason"),
                          F.col(line_col).alias("raw_line")))
@@ -86,9 +87,10 @@ def read_csv_table(spark: SparkSession, path: str, schema_ddl: str, bad_col: str
     Every line becomes a row; a line whose fields do not fit the schema keeps
     its text in ``bad_col`` (null for good lines), so rejects are counted and
     routed instead of failing the read or vanishing. Lines are parsed from
-    the text with ``from_csv``, so a query may select the rejects alone.
+    the text with ``from_csv``, so a query may select the rejects alone. Spaces
+    after a comma do not belong to the field.
     """
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": bad_col}
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": bad_col, "ignoreLeadingWhiteSpace": "true"}
     parsed = spark.read.text(path).select(F.from_csv(F.col("value"), f"{schema_ddl}, {bad_col} STRING", opts)
                                           .alias("_r"))
     return parsed.select("_r.*")
@@ -143,11 +145,18 @@ INTEGER_VARIANTS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 def parse_search_json(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Decode JSON search messages: user_id (JSON integer), search_keyword and action_time (JSON strings).
 
-    ``valid`` is true when the value is a JSON object; a field of another JSON
-    type than declared is null. Texts are kept exactly as decoded.
+    ``valid`` is true when the value is one JSON object and nothing else; of a
+    repeated name the last value counts. A field of another JSON type than
+    declared is null. Texts are kept exactly as decoded.
     """
-    v = F.try_parse_json(F.col(value_col))
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores what follows a complete value. Text after the object
+    # breaks at least one of the two wrappings, whatever brackets it holds.
+    listed = F.try_parse_json(F.concat(F.lit("["), value_col, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"m":'), value_col, F.lit("}")))
+    v = F.try_variant_get(listed, "$[0]", "variant")
+    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & named.isNotNull()
+                        & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False))
 
     def typed(path: str, kinds: list[str], to: str):
         part = F.try_variant_get(v, path, "variant")

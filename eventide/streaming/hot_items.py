@@ -21,7 +21,7 @@ from eventide.operators import ranking
 from eventide.operators.windows import WE, WS
 from eventide.plans.shop import views
 from eventide.sources.tables import SCHEMAS
-from eventide.streaming.replay import read_slices
+from eventide.streaming.replay import read_staged
 
 SENTINEL_TS = 253402214400  # 9999-12-31 00:00:00 UTC, epoch seconds
 
@@ -44,7 +44,7 @@ def window_counts(stream: DataFrame, delay_s: int = 0, size: str = "60 minutes",
 
 def start(spark: SparkSession, staged: str, output: str, checkpoint: str, delay_s: int = 0, n: int = 3):
     """Start (or resume) the job over the staged slices; runs until the staged input is consumed."""
-    counts = window_counts(read_slices(spark, staged, SCHEMAS["user_behavior"]), delay_s)
+    counts = window_counts(read_staged(spark, staged, SCHEMAS["user_behavior"]), delay_s)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         ranked_windows(batch, n).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")

@@ -1,72 +1,43 @@
 """Replay a stored table as a stream of ordered slices.
 
-The table is numbered in a given order (file order by default), cut into
-slices of about equal size at approximate quantiles of that number, and each
-slice is appended to a staging folder as its own file, in slice order. A
-file-source stream with ``maxFilesPerTrigger = 1`` then delivers exactly one
-slice per micro-batch, in order, and its checkpoint makes a restart resume at
-the first slice not yet committed.
+Rows are numbered in file order: files by name, and the rows of a file as they
+are stored. The numbers depend on the files alone, so every read gives the same
+ones. A slice is an equal range of numbers. Slices are appended to a staging
+folder one after another, each with as many files as Spark writes, and a
+file-source stream takes what was added since its last run as one micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.session import checkpoint_dir
-
 SLICE = "slice"
 
 
-def number_in_file_order(df: DataFrame, out: str = "_pos") -> DataFrame:
-    """Tag rows with a position increasing in file order (checkpointed, so it is stable)."""
-    checkpoint_dir(df.sparkSession)
-    return df.withColumn(out, F.monotonically_increasing_id()).checkpoint(eager=True)
-
-
-def slice_by_position(df: DataFrame, pos: str, n_slices: int) -> DataFrame:
-    """Add ``slice`` 0..n-1: consecutive, about equal ranges of ``pos``."""
-    probs = [i / n_slices for i in range(1, n_slices)]
-    qs = df.approxQuantile(pos, probs, 0.0001) if probs else []
-    splits = [float("-inf")] + sorted(set(qs)) + [float("inf")]
-    b = Bucketizer(splits=splits, inputCol="_posd", outputCol="_sl")
-    out = b.transform(df.withColumn("_posd", F.col(pos).cast("double")))
-    return out.withColumn(SLICE, F.col("_sl").cast("long")).drop("_posd", "_sl")
-
-
-def cut_slices(df: DataFrame, n_slices: int, order: str | None = None) -> DataFrame:
-    """``df`` with ``slice`` 0..n-1 over its replay order, checkpointed so every slice write agrees.
-
-    ``order`` names a column giving the replay order; without it, file order is used.
-    """
-    pos = order or "_pos"
-    numbered = df if order or pos in df.columns else number_in_file_order(df)
-    return slice_by_position(numbered, pos, n_slices).checkpoint(eager=True)
-
+def number_in_file_order(table: DataFrame, out: str = "_pos") -> DataFrame:
+    """Number the rows of a table read from files 0, 1, ... in file order."""
+    rows = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # one row per file, so the single-task window stays small
+    sizes = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return rows.join(starts, "_file").withColumn(out, F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
 
-def write_slices(sliced: DataFrame, folder: str, cols: list[str], first: int, last: int) -> None:
-    """Append slices ``first..last`` of a :func:`cut_slices` result to ``folder``, one file each, in order."""
-    for k in range(first, last + 1):
-        # repartition, not coalesce: the scan and slice filter stay parallel and
-        # only the slice's own rows meet in the one task that writes its file.
-        (sliced.where(F.col(SLICE) == k).select(*cols).repartition(1)
-               .write.mode("append").parquet(folder))
 
+def cut_slices(table: DataFrame, n_slices: int) -> DataFrame:
+    """Add ``slice`` 0..n-1: consecutive ranges of the file order, of equal size."""
+    total = max(1, table.count())
+    numbered = number_in_file_order(table)
+    return numbered.withColumn(SLICE, F.floor(F.col("_pos") * n_slices / total)).drop("_pos")
 
-def stage_slices(df: DataFrame, folder: str, n_slices: int, first: int = 0, last: int | None = None,
-                 order: str | None = None) -> int:
-    """Append slices ``first..last`` of ``df`` to ``folder``, one file each, in slice order.
 
-    Returns the number of slices. ``order`` names a column giving the replay
-    order; without it, file order is used.
-    """
-    sliced = cut_slices(df, n_slices, order)
-    write_slices(sliced, folder, list(df.columns), first, n_slices - 1 if last is None else last)
-    return n_slices
+def append_slice(sliced: DataFrame, k: int, folder: str) -> None:
+    """Append slice ``k`` of a :func:`cut_slices` result to the staging folder."""
+    sliced.where(F.col(SLICE) == k).drop(SLICE).write.mode("append").parquet(folder)
 
 
-def read_slices(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The staged slices as a stream, one slice file per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+def read_staged(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The staged slices as a stream; all files added since the last run form one micro-batch."""
+    return spark.readStream.schema(schema).parquet(folder)

@@ -12,7 +12,7 @@ import os
 from collections import defaultdict
 
 import pytest
-from conftest import write_table
+from table_checks import write_table
 
 from eventide.functions import udfs
 from eventide.plans import clicks, delivery, lateness, profiles, shop

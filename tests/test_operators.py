@@ -192,15 +192,18 @@ def test_weighted_avg_forms_agree(spark):
 
 def test_click_csv_keeps_every_bad_line(spark):
     # made-up lines, including broken ones
-    lines = ["Mary, ./home, 1000", "Bob,./cart,2000", "\tAlice , ./prod?id=1 ,\t3000 ", "", "user, url, ts",
-             "Mary, ./home", "a, b, c, 4", "Mary, ./home, 1.5", "Mary, , 5000", " , ./x, 6000",
-             "Mary, ./home, 99999999999999999999", "Mary, ./home, -12", None]
+    lines = ["u17, ./search?q=tv, 120500", "guest,./order?id=ORD9,88", "\tu4 , ./prod?id=731 ,\t7400 ", "",
+             "who, where, when", "u17, ./faq", "w, x, y, 4", "u17, ./faq, 1.5", "u17, , 910", " , ./faq, 911",
+             "u17, ./faq, 99999999999999999999", "u17, ./faq, -12", None, "u17, ./faq, 1000\r",
+             "u17, ./faq, 9223372036854775807"]
     df = spark.createDataFrame(list(enumerate(lines)), "line_no BIGINT, line STRING")
     got = {r["line_no"]: r for r in ingest.parse_click_csv(df).collect()}
     assert len(got) == len(lines)
+    assert got[0]["event_time"] is not None and got[14]["event_time"] is None
     good = {i: (r["user"], r["url"], r["ts"]) for i, r in got.items() if r["valid"]}
-    assert good == {0: ("Mary", "./home", 1000), 1: ("Bob", "./cart", 2000),
-                    2: ("Alice", "./prod?id=1", 3000), 11: ("Mary", "./home", -12)}
+    assert good == {0: ("u17", "./search?q=tv", 120500), 1: ("guest", "./order?id=ORD9", 88),
+                    2: ("u4", "./prod?id=731", 7400), 11: ("u17", "./faq", -12),
+                    14: ("u17", "./faq", 9223372036854775807)}
     reasons = {i: r["reject_reason"] for i, r in got.items() if not r["valid"]}
     assert reasons[3] == "expected 3 fields, got 1"
     assert reasons[4] == "timestamp is not an integer"
@@ -211,6 +214,7 @@ def test_click_csv_keeps_every_bad_line(spark):
     assert reasons[9] == "empty user"
     assert reasons[10] == "timestamp out of range"
     assert reasons[12] == "null line"
+    assert reasons[13] == "timestamp is not an integer"
 
 
 def test_access_log_rejects_malformed_lines(spark):
@@ -235,11 +239,13 @@ def test_search_json_types_and_rejects(spark):
               '{"user_id": "7", "search_keyword": null}',
               '{"user_id": 8, "search_keyword": "\\u00e9t\\u00e9"}',
               '{"user_id": 9, "search_keyword": "trunc',
-              'not json', '[1, 2]', '""']
+              'not json', '[1, 2]', '""', '{"user_id": 1} junk', '{"user_id": 1}] junk', '{"user_id": 1}} junk',
+              '{"user_id": 1}, {"user_id": 2}', '{"user_id": 1, "user_id": 2}', "", None]
     df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)],
                                "msg_partition INT, msg_offset BIGINT, value STRING")
     got = {r["msg_offset"]: r for r in ingest.parse_search_json(df).collect()}
-    assert [i for i, r in sorted(got.items()) if r["valid"]] == [0, 1, 2, 3]
+    assert [i for i, r in sorted(got.items()) if r["valid"]] == [0, 1, 2, 3, 12]
+    assert got[12]["user_id"] == 2
     assert (got[0]["user_id"], got[0]["search_keyword"], got[0]["action_time"]) == (5, "shoes", "2025-06-02 10:00:00")
     assert (got[1]["user_id"], got[1]["search_keyword"], got[1]["action_time"]) == (6, "Hat ", None)
     assert (got[2]["user_id"], got[2]["search_keyword"]) == (None, None)
@@ -247,7 +253,8 @@ def test_search_json_types_and_rejects(spark):
     relay = {r["msg_offset"]: json.loads(r["value"])
              for r in ingest.search_relay_payload(ingest.parse_search_json(df)).collect()}
     assert relay == {0: {"user_id": 5, "search_keyword": "shoes"}, 1: {"user_id": 6, "search_keyword": "Hat "},
-                     2: {"user_id": None, "search_keyword": None}, 3: {"user_id": 8, "search_keyword": "été"}}
+                     2: {"user_id": None, "search_keyword": None}, 3: {"user_id": 8, "search_keyword": "été"},
+                     12: {"user_id": 2, "search_keyword": None}}
 
 
 def test_topic_rows_feed_the_message_jobs(spark):
@@ -272,13 +279,14 @@ def test_topic_rows_feed_the_message_jobs(spark):
 
 def test_csv_reader_keeps_bad_lines(spark, scratch):
     folder = f"{scratch}/csv"
-    # made-up lines for the test: two that fit the schema, one with a non-numeric time
-    lines = ["s1,1000,20.5", "s2,oops,21.0", "s3,3000,"]
+    # made-up lines for the test: three that fit the schema, one with a non-numeric time
+    lines = ["s1,1000,20.5", "s2,oops,21.0", "s3,3000,", "s4, 4000, 22.5"]
     spark.createDataFrame([(x,) for x in lines], "value STRING").coalesce(1).write.text(folder)
     got = ingest.read_csv_table(spark, folder, "sensor_id STRING, ts BIGINT, temperature DOUBLE")
     rows = sorted(got.collect(), key=lambda r: r["sensor_id"])
     assert [(r["sensor_id"], r["ts"], r["temperature"], r["bad_line"]) for r in rows] == [
-        ("s1", 1000, 20.5, None), ("s2", None, 21.0, "s2,oops,21.0"), ("s3", 3000, None, None)]
+        ("s1", 1000, 20.5, None), ("s2", None, 21.0, "s2,oops,21.0"), ("s3", 3000, None, None),
+        ("s4", 4000, 22.5, None)]
     assert got.where(F.col("bad_line").isNotNull()).count() == 1
 
 

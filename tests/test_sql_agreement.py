@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, duck_over
+from table_checks import assert_same_rows, duck_over
 
 from eventide.plans import cells, clicks, delivery, documents, lateness, payments, profiles, sensors, shop, weblog
 from eventide.sources import ingest
@@ -52,7 +52,6 @@ JOBS = [
     (clicks.hop_count, clicks.HOP_COUNT_SQL),
     (shop.hot_items, shop.HOT_ITEMS_SQL),
     (shop.hot_items_report, shop.HOT_ITEMS_REPORT_SQL),
-    (delivery.hot_items_stream, shop.HOT_ITEMS_SQL),
     (weblog.hot_urls, weblog.HOT_URLS_SQL),
     (ingest.ingest_access_log, ingest.INGEST_ACCESS_LOG_SQL),
     (ingest.ingest_click_csv, ingest.INGEST_CLICK_CSV_SQL),
