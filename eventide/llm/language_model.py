@@ -32,9 +32,8 @@ from eventide.sources.tables import read_table
 MODEL_WORDS = 4096  # words that the model tells apart
 TABLE_WORDS = 100_000  # words whose counts every task holds
 HELD_OUT = (7, 2)  # documents whose id hash leaves 2 when divided by 7 are never learned from
-TRAINING_SHARE = 12  # one training document in so many trains the weights
 CHUNK = 4096
-TOGETHER_BYTES = 10 << 20  # text that a task scores side by side
+TOGETHER_BYTES = 10 << 20  # text that a task reads side by side
 
 SCORED = ("_row bigint, doc_id bigint, held_out boolean, n_tokens bigint, known bigint, logs double, model double, "
           "rare array<bigint>")
@@ -92,16 +91,16 @@ class Vocabulary:
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Weights averaged over all tasks, each trained on its share of the training documents."""
+    """Weights averaged over all tasks, each trained on all training documents that it reads."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
         model, seen = GatedModel(words.frequencies), 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, "_text", TOGETHER_BYTES)):
             texts = [words.tokens(words.lookup((t or b"").lower().split()))
                      for one, t in zip(batch["_id"].to_pylist(), batch["_text"].cast(pa.binary()).to_pylist(), strict=True)
-                     if _remainder(one) != HELD_OUT[1] and xxhash.xxh64_intdigest(str(one)) % TRAINING_SHARE == 0]
+                     if _remainder(one) != HELD_OUT[1]]
             if texts:
                 model.train(texts)
                 seen += sum(map(len, texts))

@@ -17,6 +17,7 @@ import heapq
 import numpy as np
 
 HIDDEN, CLASS_SIZE, LANES, WINDOW = 16, 64, 256, 32
+LEAST_WINDOWS = 128  # a model that has seen fewer reads its texts again
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -32,6 +33,8 @@ class GatedModel:
     """Weights and the passes over them. ``counts`` are the frequencies of the tokens, rare and end last."""
 
     NAMES = ("inputs", "gates", "classes", "class_bias", "words", "word_bias")
+    # the biases hold the counts of the whole corpus, which no share of it would better
+    TRAINED = ("inputs", "gates", "classes", "words")
 
     def __init__(self, counts: np.ndarray):
         random = np.random.default_rng(5)
@@ -47,6 +50,8 @@ class GatedModel:
         self.gates = normal(HIDDEN, 3 * HIDDEN)
         self.classes, self.class_bias = normal(HIDDEN, n_classes + 2), np.log(mass / mass.sum()).astype(np.float32)
         self.words, self.word_bias = 0 * normal(n_classes, HIDDEN, CLASS_SIZE), _log_softmax(inner).astype(np.float32)
+        self.past: dict[str, np.ndarray] = {}
+        self.windows = 0
 
     def flat(self) -> np.ndarray:
         return np.concatenate([getattr(self, n).ravel() for n in self.NAMES])
@@ -86,7 +91,6 @@ class GatedModel:
             d = np.exp(logs)
             d[rows, cls] -= 1
             grads["classes"] += states.T @ d
-            grads["class_bias"] += d.sum(axis=0)
             slope = d @ self.classes.T
         order = np.argsort(cls, kind="stable")
         borders = np.searchsorted(cls[order], np.arange(len(self.words) + 1))
@@ -99,7 +103,6 @@ class GatedModel:
                 d = np.exp(inner)
                 d[at] -= 1
                 grads["words"][c] += states[own].T @ d
-                grads["word_bias"][c] += d.sum(axis=0)
                 slope[own] += d @ self.words[c].T
         return found, slope
 
@@ -115,10 +118,19 @@ class GatedModel:
         return total
 
     def train(self, texts: list[np.ndarray], rate: float = 0.08) -> GatedModel:
-        """One pass of truncated backpropagation with Adagrad steps."""
-        past = {n: np.full(getattr(self, n).shape, 1e-2, np.float32) for n in self.NAMES}
-        for before, tokens, keep, text, state in _windows(texts, LANES // 8):
-            grads = {n: np.zeros_like(getattr(self, n)) for n in self.NAMES}
+        """Truncated backpropagation with Adagrad steps, which go on shrinking from call to call."""
+        self._pass(texts, rate)
+        while texts and self.windows < LEAST_WINDOWS:
+            self._pass(texts, rate)
+        return self
+
+    def _pass(self, texts: list[np.ndarray], rate: float) -> None:
+        past = self.past = self.past or {n: np.full(getattr(self, n).shape, 1e-2, np.float32) for n in self.TRAINED}
+        lanes = LANES // 8
+        # a text longer than a lane's fair share goes on in other lanes, so that it never fills whole windows alone
+        for before, tokens, keep, text, state in _windows(texts, lanes, max(WINDOW, -(-sum(map(len, texts)) // lanes))):
+            self.windows += 1
+            grads = {n: np.zeros_like(getattr(self, n)) for n in self.TRAINED}
             states, trace = self._read(state[0], before, keep)
             state[0] = states[-1]
             real = text >= 0
@@ -135,36 +147,38 @@ class GatedModel:
                 np.add.at(grads["inputs"], before[t], np.concatenate([d_z, d_r, d_new], axis=1))
                 back = (d * z + d_own @ self.gates.T) * keep[t][:, None]
             for n, g in grads.items():
-                g /= max(1, np.count_nonzero(real)) / 8
+                g /= real.size / 8
                 past[n] += g * g
                 setattr(self, n, getattr(self, n) - rate * g / np.sqrt(past[n]))
-        return self
 
 
-def _windows(texts: list[np.ndarray], lanes: int):
+def _windows(texts: list[np.ndarray], lanes: int, longest: int | None = None):
     """Deal texts to lanes of about equal length and cut the lanes into windows.
 
+    With ``longest``, longer texts are dealt in pieces of so many tokens, each read from a fresh state.
+
     Yields the token before each step (the end token at a text's start), the
-    token itself, 0 where a text starts and else 1, the text's number (-1 for
+    token itself, 0 where a text or piece starts and else 1, the text's number (-1 for
     padding), and a one-item list that holds the state between windows.
     """
-    lanes = max(1, min(lanes, len(texts)))
+    pieces = [(i, at, min(at + (longest or len(t)), len(t))) for i, t in enumerate(texts) for at in range(0, len(t), longest or len(t))]
+    lanes = max(1, min(lanes, len(pieces)))
     load = [(0, lane) for lane in range(lanes)]
-    dealt: list[list[int]] = [[] for _ in range(lanes)]
-    for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
+    dealt: list[list[tuple[int, int, int]]] = [[] for _ in range(lanes)]
+    for piece in sorted(pieces, key=lambda p: p[1] - p[2]):
         filled, lane = heapq.heappop(load)
-        dealt[lane].append(i)
-        heapq.heappush(load, (filled + len(texts[i]), lane))
+        dealt[lane].append(piece)
+        heapq.heappush(load, (filled + piece[2] - piece[1], lane))
     steps = -(-max((n for n, _ in load), default=0) // WINDOW) * WINDOW
     tokens, text = np.zeros((steps, lanes), np.int32), np.full((steps, lanes), -1, np.int32)
     before, keep = np.zeros_like(tokens), np.ones((steps, lanes), np.float32)
     for lane, own in enumerate(dealt):
         at = 0
-        for i in own:
-            end = at + len(texts[i])
-            tokens[at:end, lane], text[at:end, lane] = texts[i], i
-            before[at + 1:end, lane] = texts[i][:-1]
-            before[at, lane], keep[at, lane] = texts[i][-1], 0  # texts end with the end token
+        for i, start, stop in own:
+            end = at + stop - start
+            tokens[at:end, lane], text[at:end, lane] = texts[i][start:stop], i
+            before[at + 1:end, lane] = texts[i][start:stop - 1]
+            before[at, lane], keep[at, lane] = texts[i][start - 1], 0  # texts end with the end token
             at = end
     state = [np.zeros((lanes, HIDDEN), np.float32)]
     for at in range(0, steps, WINDOW):

@@ -160,6 +160,14 @@ def test_language_model(spark, base):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_every_training_document_trains_the_language_model(spark):
+    words = language_model.Vocabulary([b"river", b"stone"], [3, 2], 6, 3, 1)
+    untrained = language_model.GatedModel(words.frequencies).flat()
+    for doc in [i for i in range(10) if crc(i) % 7 != 2][:4]:
+        docs = spark.createDataFrame([(doc, "river stone river")], "_id long, _text string").coalesce(1)
+        assert abs(language_model.train(docs, words) - untrained).max() > 1e-3, doc
+
+
 def test_near_copies(spark, base):
     prints = {}
     for doc, text, *_ in corpus():
