@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.common import stored
 from eventide.llm.components import connected_components
+from eventide.operators.scan import Running, running
 from eventide.session import ship_package
 
 _MARK = re.compile(r"^(?:[ \t]*>)+")
@@ -83,22 +84,21 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", text: s
     it), ``n_quotes`` (quoted passages), ``n_linked`` (those with a known
     original) and ``text``.
 
-    A passage that several messages wrote belongs to the earliest (smallest id);
-    only messages with a smaller id than the quoting one count as originals, so
-    replies never run in a circle. If a message quotes several others at the
-    first level, it replies to the latest. Rows without an id are left out; of
+    A quoted passage belongs to the latest message before the quoting one (by
+    id) that wrote it, so replies never run in a circle. A message replies to the
+    writer of the passage, or pair of neighbouring passages, that the fewest
+    messages wrote before: greetings and short answers say little about whom it
+    quotes. Between equals the latest writer counts. Rows without an id are left out; of
     rows that repeat an id, the one with the smallest text counts. A null text is empty.
     """
     ship_package(messages.sparkSession)
     rows = messages.where(F.col(message_id).isNotNull()).groupBy(F.col(message_id).alias("id")).agg(F.min(text).alias("_text"))
     parts = stored(rows.select("id", message_parts(F.col("_text")).alias("p")).select("id", "p.*"), "message-parts")
-    passages = parts.select("id", F.explode("passages").alias("x")).select("id", "x.level", "x.hash")
-    # one row per passage, however many messages repeat it
-    originals = passages.where("level = 0").groupBy("hash").agg(F.min("id").alias("writer"))
-    quotes = passages.where("level > 0").join(originals, "hash", "left")
-    known = F.col("writer") < F.col("id")
-    links = quotes.groupBy("id").agg(F.count(F.lit(1)).alias("n_quotes"), F.count_if(known).alias("n_linked"),
-                                     F.max(F.when(known & (F.col("level") == 1), F.col("writer"))).alias("reply_to"))
+    originals = originals_of(parts)
+    known, single = F.col("writer").isNotNull(), F.col("level") > 0
+    closest = F.when(known & (F.abs("level") == 1), F.struct(-F.col("writers"), "writer"))
+    links = originals.groupBy("id").agg(F.count_if(single).alias("n_quotes"), F.count_if(single & known).alias("n_linked"),
+                                        F.max(closest)["writer"].alias("reply_to"))
     links = stored(links, "quote-links")
     replies = links.where("reply_to is not null").select("id", "reply_to")
     groups = connected_components(replies.select(F.col("id").alias("a"), F.col("reply_to").alias("b")))
@@ -110,6 +110,32 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", text: s
                          F.col("own").alias("text"))
 
 
+def originals_of(parts: DataFrame) -> DataFrame:
+    """Each quoted passage with the latest earlier ``writer`` of it and the number of earlier ``writers``.
+
+    Pairs of neighbouring passages quoted at the first level have the level -1.
+    """
+    def at_level(level: int) -> Column:
+        return F.transform(F.filter("passages", lambda p: p["level"] == level), lambda p: p["hash"])
+
+    def pairs(hashes: Column) -> Column:
+        return F.zip_with(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0))),
+                          lambda a, b: F.xxhash64(a, b))
+
+    def marked(hashes: Column, level: int) -> Column:
+        return F.transform(hashes, lambda h: F.struct(F.lit(level).alias("level"), h.alias("hash")))
+
+    own, quoted = at_level(0), at_level(1)
+    rows = F.concat(marked(F.array_distinct(F.concat(own, pairs(own))), 0), F.filter("passages", lambda p: p["level"] > 0),
+                    marked(pairs(quoted), -1))
+    passages = parts.select("id", F.explode(rows).alias("x")).select("id", "x.level", "x.hash")
+    passages = stored(passages.withColumn("_own", F.col("level") == 0), "passages")
+    # at one id quotes come before what the message wrote itself, so it is never its own original
+    wrote = F.when(F.col("_own"), F.col("id"))
+    found = running(passages, ["hash"], ["id", "_own"], [Running("writer", "max", wrote), Running("writers", "count", wrote)])
+    return found.where("not _own").select("id", "level", "writer", "writers")
+
+
 def reply_depths(replies: DataFrame) -> DataFrame:
     """``id`` and ``depth``: the length of each reply's chain up to the opening message.
 

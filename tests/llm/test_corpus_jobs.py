@@ -281,3 +281,13 @@ def test_quotation_links(spark):
     assert [(got[i]["reply_to"], got[i]["conversation"], got[i]["depth"]) for i in range(1, 6)] == [
         (None, 1, 0), (1, 1, 1), (2, 1, 2), (None, 4, 0), (None, 5, 0)]
     assert got[3]["text"].strip() == "Agreed, see you there."
+
+
+def test_a_common_paragraph_is_linked_to_the_conversation_at_hand(spark):
+    # messages made up for the test
+    rows = [(1, "Thanks a lot!"), (2, "Where is the key?"), (3, "> Where is the key?\n\nThanks a lot!"), (4, "> Thanks a lot!\n\nAny time."),
+            (5, "Good morning.\n\nThe train is late."), (6, "Good morning."), (7, "> Good morning.\n>\n> The train is late.\n\nWhat a pity."),
+            (8, "> Thanks a lot!\n\nThanks a lot!"), (9, "Yes.\n\nNo."), (10, "Yes."), (11, "No."), (12, "> Yes.\n>\n> No.\n\nWhich one?")]
+    got = {r["message_id"]: r["reply_to"] for r in quotations.link_quotations(
+        spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: None, 3: 2, 4: 3, 5: None, 6: None, 7: 5, 8: 3, 9: None, 10: None, 11: None, 12: 9}
