@@ -1,7 +1,8 @@
 """License scans: exact set-similarity join of text blocks with license statements.
 
-A block (one line of a text) matches a template if it holds at least a given
-share of the template's distinct words. The words of the templates are ordered
+A block (one line of a text, or neighbouring lines that a statement may be
+wrapped over) matches a template if it holds at least a given share of the
+template's distinct words. The words of the templates are ordered
 by how many texts of the whole corpus hold them, rarest first. A block can only
 match if it has one of a template's few rarest words (prefix filter), enough
 template words at all (length filter), and enough of them left behind the first
@@ -74,6 +75,7 @@ class TemplateIndex:
             for at, word in enumerate(words[:len(words) - needed + 1]):
                 self.filed[word].append((label, words, needed, at))
         self.prefixes = {ordered[i] for i in self.filed}
+        self.longest = max((len(_plain(t.encode()).split()) for t in templates), default=0)
 
     def match(self, block: list[bytes]) -> list[tuple[str, float]]:
         """Label and containment of every template that the block matches."""
@@ -91,6 +93,21 @@ class TemplateIndex:
         return found
 
 
+def joined_lines(lines: list[list[bytes]], longest: int) -> Iterator[tuple[int, list[bytes]]]:
+    """For each line end inside the text, the line's number and the words around the end.
+
+    There are up to ``longest`` - 1 words on either side, from as many lines as that
+    takes, so any statement of at most ``longest`` words that is wrapped lies in one block.
+    """
+    words, ends = [], []
+    for number, line in enumerate(lines):
+        if line:
+            words += line
+            ends.append((number, len(words)))
+    for number, end in ends[:-1]:
+        yield number, words[max(0, end - longest + 1):end + longest - 1]
+
+
 def word_counts(docs: DataFrame, text: str, templates: dict[str, str]) -> dict[bytes, int]:
     """How many texts of ``docs`` hold each template word; at most one number per template word."""
     vocabulary = {w for t in templates for w in _plain(t.encode()).split()}
@@ -112,7 +129,7 @@ FOUND = ("struct<n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint
 
 
 def licenses(text: Column, index: TemplateIndex, phrases: dict[str, str] | None = None) -> Column:
-    """Words, phrase places and matching lines of each text; a null text is empty."""
+    """Words, phrase places and matching blocks of each text; a null text is empty."""
     named = [(p.encode().split(), label) for p, label in (phrases or PHRASES).items()]
 
     def scan(value: bytes | None) -> dict:
@@ -122,8 +139,16 @@ def licenses(text: Column, index: TemplateIndex, phrases: dict[str, str] | None
         hits = [(at, label) for p, label in named if held.issuperset(p) for at in places(words, p)]
         blocks = []
         if not index.prefixes.isdisjoint(held):
-            for number, line in enumerate(plain.split(b"\n")):
-                blocks += [{"line": number, "label": label, "containment": share} for label, share in index.match(line.split())]
+            lines = [line.split() for line in plain.split(b"\n")]
+            found = [(number, *m) for number, line in enumerate(lines) for m in index.match(line)]
+            known = {label for _, label, _ in found}
+            # a wrapped statement is named once, and only where no single line already gives its label
+            wrapped: dict[str, tuple[int, str, float]] = {}
+            for number, block in joined_lines(lines, index.longest):
+                for label, share in index.match(block):
+                    if label not in known and (label not in wrapped or share > wrapped[label][2]):
+                        wrapped[label] = (number, label, share)
+            blocks = [{"line": n, "label": label, "containment": share} for n, label, share in sorted([*found, *wrapped.values()])]
         return {"n_words": len(words), "n_base": len(hits), "first_word": min(hits)[0] if hits else None,
                 "last_word": max(hits)[0] if hits else None, "base_labels": sorted({label for _, label in hits}), "blocks": blocks}
 
@@ -139,7 +164,7 @@ def licenses(text: Column, index: TemplateIndex, phrases: dict[str, str] | None
 
 def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str] | None = None,
                   containment: float = CONTAINMENT) -> DataFrame:
-    """``docs`` with a ``licenses`` column: phrase places and every line that matches a template."""
+    """``docs`` with a ``licenses`` column: phrase places, every line that matches a template, and labels of wrapped statements."""
     ship_package(docs.sparkSession)
     templates = templates or TEMPLATES
     index = TemplateIndex(templates, word_counts(docs, text, templates), containment)
@@ -147,7 +172,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str]
 
 
 def license_labels(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's license labels, from named licenses and from lines that match a license statement."""
+    """Every document's license labels, from named licenses and from license statements on one line or several."""
     found = scan_licenses(read_table(spark, base, "documents").select("doc_id", "text"))
     at = found.select("doc_id", "licenses.*")
     labels = F.array_sort(F.array_distinct(F.concat("base_labels", "blocks.label")))

@@ -247,6 +247,16 @@ def test_license_template_lines(spark):
         assert got[doc] == want, text
 
 
+def test_wrapped_license_statements(spark):
+    texts = ["Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+             " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+             "/* This work is licensed under\n * a Creative Commons\n *\n * Attribution 4.0 International\n * License. */",
+             "Redistribution of source\nand of binary forms"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: [b["label"] for b in r["licenses"]["blocks"]] for r in licenses.scan_licenses(docs).collect()}
+    assert got == {0: ["bsd"], 1: ["mpl-2.0"], 2: ["cc-by-4.0"], 3: []}
+
+
 def test_source_mix(spark, base):
     rows = mixing.source_mix(spark, base).collect()
     assert sorted(rows) == sorted(mixing.source_mix(spark, base).collect())
