@@ -2,10 +2,11 @@
 
 One dictionary is trained on toxic text, the other on ordinary text, each from
 word beginnings that its own class uses and the other does not. Every word of a
-text is one window: it is compressed with both dictionaries, and the bytes that
+text is a window: it is compressed with both dictionaries, and the bytes that
 the toxic one saves over the other are the window's distance. A text's strongest
 window decides; its chance of being toxic is read from distances measured on
-labelled documents that trained no dictionary.
+labelled documents that trained no dictionary. Longer words, and text written
+without spaces, are cut into overlapping windows that cover all of it.
 
 Only word beginnings of labelled documents are learned from, so the model holds
 a few kilobytes and is sent to every task as it is.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +36,8 @@ TOXIC_SAMPLE, ORDINARY_SAMPLE, SAMPLE_WORDS = 1000, 3000, 2000
 # that the start of a word never matches the inside of another one.
 WINDOW, CAPITALS = 12, 5
 SHORTEST_MATCH = 5
+# Least bytes from one window of a long word to the next; most Asian scripts take three for a character.
+STRIDE = 3
 PIECES = 150
 # A run that always compresses, so that a single match in the window already shows.
 PRIMER = b"-" * 24
@@ -46,6 +50,21 @@ def _window(word: bytes) -> bytes:
     return (b" " + word[:CAPITALS].upper() + word[CAPITALS:] + b" ")[:WINDOW]
 
 
+def windows_of(words: Iterable[bytes]) -> set[bytes]:
+    """The beginning of every word, and windows from character to character that cover the rest of long ones."""
+    found = set()
+    for word in words:
+        found.add(_window(word))
+        at, covered = 0, WINDOW - 1
+        while covered < len(word):
+            at += STRIDE
+            while at < len(word) and word[at] & 0xC0 == 0x80:  # inside a character
+                at += 1
+            found.add(word[at:at + WINDOW])
+            covered = at + WINDOW
+    return found
+
+
 def _compressor(pieces: list[bytes]) -> zstd.ZstdCompressor:
     options = zstd.ZstdCompressionParameters(
         window_log=12, hash_log=9, chain_log=11, search_log=5, strategy=zstd.STRATEGY_GREEDY,
@@ -126,7 +145,7 @@ class ToxicityModel:
 
     def score(self, text: bytes | None) -> float:
         words = set((text or b"").lower().translate(_WORD_BYTES).split())
-        return self.chances[min(max(self.distance({_window(w) for w in words}), 0), len(self.chances) - 1)]
+        return self.chances[min(max(self.distance(windows_of(words)), 0), len(self.chances) - 1)]
 
 
 def _rising(hits: np.ndarray, all_: np.ndarray) -> list[float]:
@@ -147,7 +166,7 @@ def fit(texts: list[list[str]], toxic: list[bool], ordinary_weight: float = 1.0)
     distances. Without toxic texts nothing is ever called toxic.
     """
     same: dict[bytes, bytes] = {}  # one object for each window, however many texts have it
-    windows = [{same.setdefault(x, x) for x in (_window(w.encode()) for w in words if w)} for words in texts]
+    windows = [{same.setdefault(x, x) for x in windows_of(w.encode() for w in words if w)} for words in texts]
     kinds = [[w for w, t in zip(windows, toxic, strict=True) if t is kind] for kind in (True, False)]
     train = [[w for i, w in enumerate(kind) if i % 3] for kind in kinds]
     model = ToxicityModel(distinctive_pieces(*train), distinctive_pieces(train[1][:len(train[0])], train[0]), [0.0])

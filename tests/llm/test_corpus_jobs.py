@@ -213,6 +213,21 @@ def test_toxicity_on_documents_held_out(spark, base):
     assert right >= 0.9 * len(held_out)
 
 
+def test_toxic_words_inside_text_without_spaces():
+    rng = random.Random(4)
+
+    def sentence(insult):
+        # made up for the test: random characters with an insult in the middle
+        a, b = ("".join(chr(rng.randrange(0x5000, 0x5400)) for _ in range(rng.randint(8, 20))) for _ in "ab")
+        return a + insult + b
+
+    texts = [(sentence("愚蠢混蛋" if i % 3 == 0 else ""), i % 3 == 0) for i in range(240)]
+    model = toxicity.fit([[t] for t, _ in texts[:180]], [toxic for _, toxic in texts[:180]])
+    assert all((model.score(t.encode()) >= 0.5) == toxic for t, toxic in texts[180:])
+    long = "donaudampfschifffahrtsgesellschaft".encode()
+    assert all(any(long[i:i + 6] in w for w in toxicity.windows_of([long])) for i in range(8, len(long) - 5))
+
+
 def test_license_labels(spark, base):
     got = {r["doc_id"]: r for r in licenses.license_labels(spark, base).collect()}
     for doc, text, *_ in corpus():
