@@ -1,19 +1,20 @@
-"""Quality rules whose cutoffs are proven on labelled documents.
-
-Each rule rejects documents for which one measure of the text is at or above a
-cutoff. Labelled good documents are the evidence: for every stratum (language),
-rule and cutoff, the exact binomial (Clopper-Pearson) upper bound on the share of
-good documents that would be rejected is computed, with the error chance divided by
-the number of bounds looked at (Bonferroni). A stratum takes, per rule, the
-strictest cutoff whose bound stays within its part of the allowed false
-rejection. A rule without such proof rejects nothing in that stratum.
+"""A quality rule whose cutoffs are proven on labelled documents.
+
+The rule looks at several measures of a text, each relative to what is high for good
+documents of its stratum (language), and rejects where the highest of them, the
+document's level, reaches the stratum's cutoff. A third of the labelled good documents
+tells what is high, the others are the evidence: for each cutoff, from the loosest on,
+the exact binomial (Clopper-Pearson) upper bound on the share of good documents that
+would be rejected is computed. The last cutoff before the first whose bound is over
+the allowed false rejection is taken. As the order is fixed and ends at the first
+failure, the error chance is divided by the number of strata only. A stratum without
+such proof has no rule.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +26,11 @@ from eventide.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
-MAX_FALSE_REJECTION = 0.04  # of good documents, in any stratum, by all rules together
+MAX_FALSE_REJECTION = 0.04  # of good documents, in any stratum
 ERROR_CHANCE = 0.05  # that any chosen cutoff breaks its limit
-STEPS = 40  # cutoffs per rule: equal steps of the measure between 0 and 1
+STEPS = 40  # levels up to what is high for good documents
+HIGH = 0.99  # the share of good documents that are below what is high
+LEAST_HIGH = 0.01  # where good documents have next to nothing of a measure
 
 MEASURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, n_capitals bigint, n_marks bigint"
 
@@ -69,7 +72,7 @@ def measures(text: Column) -> Column:
 
 
 def rule_values() -> dict[str, Column]:
-    """What each rule looks at: shares between 0 and 1 of words or characters."""
+    """What the rule looks at: shares between 0 and 1 of words or characters."""
     def share(part: str, whole: str) -> Column:
         return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return {"symbols": share("n_symbols", "word_chars"), "marks": share("n_marks", "word_chars"),
@@ -91,23 +94,20 @@ def upper_bound(rejected: int, total: int, error: float) -> float:
     return high
 
 
-def choose_cutoffs(counts: dict[tuple, dict[int, int]], totals: dict, n_rules: int,
-                   max_false_rejection: float = MAX_FALSE_REJECTION, error: float = ERROR_CHANCE) -> dict[tuple, float]:
-    """The proven cutoff per (stratum, rule).
-
-    ``counts`` has, per (stratum, rule), the good documents by step of the
-    measure; ``totals`` the good documents per stratum.
-    """
-    each = error / max(1, len(totals) * n_rules * STEPS)
-    limit = max_false_rejection / n_rules
+def choose_cutoffs(counts: dict[object, dict[int, int]], max_false_rejection: float = MAX_FALSE_REJECTION,
+                   error: float = ERROR_CHANCE) -> dict[object, int]:
+    """The lowest proven level to reject from, per stratum; ``counts`` has its good documents by level."""
     chosen = {}
-    for (stratum, rule), steps in counts.items():
-        rejected = 0
-        for step in range(STEPS, 0, -1):  # from the loosest cutoff on; more is rejected at each
-            rejected += steps.get(step, 0)
-            if rejected > limit * totals[stratum] or upper_bound(rejected, totals[stratum], each) > limit:
+    for stratum, levels in counts.items():
+        total, rejected = sum(levels.values()), 0
+        if upper_bound(0, total, error / len(counts)) > max_false_rejection:
+            continue
+        for level in sorted(levels, reverse=True):  # from the loosest cutoff on; more is rejected at each
+            rejected += levels[level]
+            if (rejected > max_false_rejection * total
+                    or upper_bound(rejected, total, error / len(counts)) > max_false_rejection):
+                chosen[stratum] = level + 1
                 break
-            chosen[stratum, rule] = step / STEPS
     return chosen
 
 
@@ -116,9 +116,9 @@ def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     """``docs`` with their measures, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or over half of the words in repeated
-    three-word windows. ``kept`` is false for these and for documents that a
+    three-word windows. ``kept`` is false for these and for documents that the
     proven rule of their stratum rejects. A null stratum is a stratum of its own;
-    one without enough labelled good documents has no rules.
+    one without enough labelled good documents has no rule.
     """
     ship_package(docs.sparkSession)
     counted = docs.withColumn("_m", measures(F.col(text)))
@@ -126,31 +126,41 @@ def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
     rules = rule_values()
+    kind = dict(docs.dtypes)[stratum]
 
     good = labels.where(F.col(label) == 1).select(F.col(doc_id).alias("_good")).distinct()
     proof = docs.select(doc_id, text, stratum).join(good, F.col(doc_id) == F.col("_good"), "left_semi")
-    proof = proof.select(F.col(stratum).alias("_s"), measures(F.col(text)).alias("_m")).select("_s", "_m.*")
-    steps = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.floor(v * STEPS).alias("step")) for r, v in rules.items()]))
-    # one row per stratum, rule and step
-    table = proof.where(~failed).select("_s", steps.alias("_r")).groupBy("_s", "_r.rule", "_r.step").count().collect()
-    counts: dict[tuple, dict[int, int]] = {}
+    third = F.pmod(F.xxhash64(F.col(doc_id), F.lit(7)), F.lit(3)) == 0
+
+    def measured(part: DataFrame) -> DataFrame:
+        part = part.select(F.col(stratum).alias("_of"), measures(F.col(text)).alias("_m"))
+        return part.select("_of", "_m.*").where(~failed)
+
+    # one row per stratum
+    high = measured(proof.where(third)).groupBy("_of").agg(
+        *[F.greatest(F.percentile_approx(v, HIGH, 10_000), F.lit(LEAST_HIGH)).alias(f"_high_{r}") for r, v in rules.items()]
+    ).collect()
+    columns = f"_s {kind}, " + ", ".join(f"_high_{r} double" for r in rules)
+    level = F.floor(F.greatest(*[v / F.col(f"_high_{r}") for r, v in rules.items()]) * STEPS)
+    scales = broadcast_up_to(docs.sparkSession.createDataFrame([tuple(row) for row in high], columns), 100_000)
+    # one row per stratum and level, of which there are at most STEPS / LEAST_HIGH
+    table = (measured(proof.where(~third)).join(scales, F.col("_of").eqNullSafe(F.col("_s")))
+             .groupBy("_s", level.alias("level")).count().collect())
+    counts: dict[object, dict[int, int]] = {}
     for row in table:
-        counts.setdefault((row["_s"], row["rule"]), {})[row["step"]] = row["count"]
-    totals = {s: sum(n.values()) for (s, _), n in counts.items()}
-    cutoffs = choose_cutoffs(counts, totals, len(rules))
+        counts.setdefault(row["_s"], {})[row["level"]] = row["count"]
+    cutoffs = choose_cutoffs(counts)
     if not cutoffs:
         return counted.withColumn("kept", ~failed)
-    rows = [(s, *[cutoffs.get((s, r)) for r in rules]) for s in totals]
-    kind = dict(docs.dtypes)[stratum]
-    found = docs.sparkSession.createDataFrame(rows, f"_s {kind}, " + ", ".join(f"_cut_{r} double" for r in rules))
-    found = broadcast_up_to(found, 100_000)
-    rejected = reduce(lambda a, b: a | b, [F.coalesce(v >= F.col(f"_cut_{r}"), F.lit(False)) for r, v in rules.items()])
+    rows = [(*row, cutoffs[row["_of"]]) for row in high if row["_of"] in cutoffs]
+    found = broadcast_up_to(docs.sparkSession.createDataFrame(rows, columns + ", _cut long"), 100_000)
+    rejected = F.coalesce(level >= F.col("_cut"), F.lit(False))
     return (counted.join(found, F.col(stratum).eqNullSafe(F.col("_s")), "left")
-            .withColumn("kept", ~failed & ~rejected).drop("_s", *[f"_cut_{r}" for r in rules]))
+            .withColumn("kept", ~failed & ~rejected).drop("_s", "_cut", *[f"_high_{r}" for r in rules]))
 
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's quality measures, and whether the base rule and the proven rules keep it."""
+    """Every document's quality measures, and whether the base rule and the proven rule keep it."""
     docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
     return apply_rules(docs, read_table(spark, base, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

@@ -129,6 +129,21 @@ def test_cutoff_bounds_hold_exactly():
         assert below == pytest.approx(0.01, rel=1e-3)
 
 
+def test_quality_rule_of_a_small_language(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(420):
+        text = [rng.choice(WORDS) for _ in range(80)]
+        if i >= 400:  # made up for the test: symbols strewn into the text
+            text[::4] = ["#$%&*"] * 20
+        rows.append((i, " ".join(text), "is"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < 400)) for i in range(420)], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in quality_rules.apply_rules(docs, labels).where("kept").collect()}
+    assert not kept & set(range(400, 420))
+    assert len(kept) >= 0.96 * 400
+
+
 def test_token_files(spark, base):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
     got, start = {r["doc_id"]: r for r in token_files.corpus_token_files(spark, base).collect()}, 0
