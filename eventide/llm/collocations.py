@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import string
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,70 +41,92 @@ LETTERS = bytes.maketrans(string.ascii_uppercase.encode() + b"\t.,;:!?\n\x0b\x0c
                           string.ascii_lowercase.encode() + b" " + 10 * BREAK)
 
 BUCKETS = 1 << 22  # of the first pass; a shared bucket costs time, never a count
-BUSY = 1_000_000  # occurrences from which a word's suffixes are told apart by the next word
+BUSY = 1 << 18  # occurrences from which a word's suffixes are told apart by the next word
+GROUP = 1 << 19  # suffixes that are sorted together, about
 PORTION = 4 << 20  # bytes of text
-SORTED_TOGETHER = 1 << 20  # rows
 
 
-def _split(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
-    """For each language of a batch, all words in a row with ``BREAK`` between pieces."""
+def _words(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+    """For each language of a batch, its distinct words and all words in a row as places among them; -1 between pieces."""
     texts = defaultdict(list)
     for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), strict=True):
         texts[lang].append(text.translate(LETTERS))
     for lang, found in texts.items():
-        yield lang, BREAK.join(found).replace(BREAK, b" " + BREAK + b" ").split()
+        line = BREAK.join(found).replace(BREAK, b" " + BREAK + b" ")
+        split = pc.split_pattern(pa.array([b"".join((BREAK, b"  ", line))], pa.binary()), " ").flatten().dictionary_encode()
+        places = split.indices.to_numpy()  # BREAK and the empty word come first
+        yield lang, split.dictionary.to_pylist()[2:], np.maximum(places[places != 1].astype(np.int64) - 2, -1)
 
 
-def _bucket(word: bytes, lang: int) -> int:
-    return zlib.crc32(word, lang) % BUCKETS
+def _marks(words: list[bytes], lang: str) -> np.ndarray:
+    """A number for each word of a language, the same in every task."""
+    seed = zlib.crc32(lang.encode())
+    return np.array([zlib.crc32(w, seed) for w in words], np.int64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in portions(batch, "text", PORTION):
-            for lang, words in _split(part):
-                counts = Counter(words)
-                counts.pop(BREAK, None)
-                seed = zlib.crc32(lang.encode())
-                buckets = np.array([_bucket(w, seed) for w in counts], np.int64)
-                yield pa.record_batch({"lang": pa.array([lang] * len(counts), pa.string()), "bucket": buckets,
-                                       "n": np.array(list(counts.values()), np.int64)})
+            for lang, words, line in _words(part):
+                yield pa.record_batch({"lang": pa.array([lang] * len(words), pa.string()), "bucket": _marks(words, lang) % BUCKETS,
+                                       "n": np.bincount(line[line >= 0], minlength=len(words))})
 
 
 def _same(code: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A first place of each distinct code, and the summed weight of all its places."""
-    _, first, group = np.unique(code, return_index=True, return_inverse=True)
-    return first, np.bincount(group, weight, len(first)).astype(np.int64)
+    """A place of each distinct code, and the summed weight of all its places."""
+    order = np.argsort(code)
+    first = np.flatnonzero(np.diff(code[order], prepend=-1))
+    return order[first], np.add.reduceat(weight[order], first) if len(first) else weight
 
 
-def _suffixes(words: list[bytes], lang: str, kinds: np.ndarray, depth: int) -> Iterator[pa.RecordBatch]:
-    """The distinct suffixes of one portion with their counts; ``lead`` is the number of words that bring them together.
+def _suffixes(lang: str, words: list[bytes], line: np.ndarray, kinds: np.ndarray, depth: int, groups: int) -> Iterator[pa.RecordBatch]:
+    """The distinct suffixes of one portion with their counts, those of one group packed into one row.
 
-    A suffix whose leading words are busy moves on to a group of more leading words. What it leaves
-    behind is a row for the busy words alone, so every phrase is counted in exactly one group.
+    A group is named by the first ``lead`` words of its suffixes. A suffix whose leading words are busy
+    moves on to a group of more leading words. What it leaves behind is an entry for the busy words
+    alone, so every phrase is counted in exactly one group.
     """
-    seed = zlib.crc32(lang.encode())
-    known = [w for w in set(words) if w != BREAK and kinds[_bucket(w, seed)]]
-    ids = dict(zip(known, range(1, len(known) + 1), strict=True))
-    busy = np.array([False] + [kinds[_bucket(w, seed)] == 2 for w in known])
-    line = np.array([ids.get(w, 0) for w in words] + [0] * depth, np.int64)
-    columns = [line[:len(words)]]
+    marks = _marks(words, lang)
+    kind = kinds[marks % BUCKETS]
+    known = np.flatnonzero(kind)
+    marks, busy = np.append(0, marks[known]).astype(np.uint64), np.append(False, kind[known] == 2)
+    number = np.zeros(len(words) + 1, np.int64)  # 0 for rare words and, at the end, for what lies between pieces
+    number[known] = np.arange(1, len(known) + 1)
+    texts = pa.array([BREAK, *[words[i] for i in known.tolist()]], pa.binary())
+    line = np.append(number[line], np.zeros(depth, np.int64))
+    columns = [line[:len(line) - depth]]
     for d in range(1, depth):
-        columns.append(np.where(columns[-1] > 0, line[d:len(words) + d], 0))
+        columns.append(np.where(columns[-1] > 0, line[d:len(line) - depth + d], 0))
     columns = [c[columns[0] > 0] for c in columns]
-    weight, codes = np.ones(len(columns[0]), np.int64), [columns[0]]
+    codes, most = [columns[0]], len(known) + 1
     for column in columns[1:]:
-        _, dense = np.unique(codes[-1], return_inverse=True)
-        codes.append(dense * (len(known) + 1) + column)
-    first, weight = _same(codes[-1], weight)
+        code = codes[-1]
+        if most * (len(known) + 1) >= 1 << 63:
+            _, code = np.unique(code, return_inverse=True)
+            most = len(code)
+        codes.append(code * (len(known) + 1) + column)
+        most *= len(known) + 1
+    first, weight = _same(codes[-1], np.ones(len(columns[0]), np.int64))
     columns, codes = [c[first] for c in columns], [c[first] for c in codes]
-    texts = pa.array([None, *known], pa.binary())
 
     def rows(at: np.ndarray, n: np.ndarray, length: int, lead: int) -> pa.RecordBatch:
-        parts = [texts.take(pa.array(c[at])) for c in columns[:length]]
-        phrase = pc.binary_join_element_wise(*parts, b" ", null_handling="skip")
-        return pa.record_batch({"lang": pa.array([lang] * len(at), pa.string()), "lead": np.full(len(at), lead, np.int32),
-                                "phrase": phrase.cast(pa.string()), "n": n})
+        group = np.zeros(len(at), np.uint64)
+        for c in columns[:lead]:
+            group = (group * np.uint64(0x9E3779B97F4A7C15) + marks[c[at]]) ^ (group >> np.uint64(29))
+        group = (group % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        at, group = at[order], group[order]
+        parts = [texts.take(pa.array(c[at] if d < length else np.zeros(len(at), np.int64))) for d, c in enumerate(columns)]
+        phrases = pc.binary_join_element_wise(*parts, b"", b"\n")
+        cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(at))
+        _, offsets, data = phrases.buffers()
+        ends = np.frombuffer(offsets, np.int32)[cuts] if len(at) else np.zeros(1, np.int32)
+        names = group[cuts[:-1]]
+        return pa.record_batch({
+            "group": names, "lang": pa.array([lang] * len(names), pa.string()), "lead": np.full(len(names), lead, np.int32),
+            "phrases": pa.Array.from_buffers(pa.binary(), len(names), [None, pa.py_buffer(ends), data]),
+            "counts": pa.Array.from_buffers(pa.binary(), len(names), [None, pa.py_buffer((4 * cuts).astype(np.int32)),
+                                                                      pa.py_buffer(n[order].astype("<u4"))])})
 
     at = np.arange(len(weight))
     for lead in range(1, depth):
@@ -117,6 +139,17 @@ def _suffixes(words: list[bytes], lang: str, kinds: np.ndarray, depth: int) -> I
     yield rows(at, weight[at], depth, depth)
 
 
+def _end_before_rare(columns: list[np.ndarray], weight: np.ndarray, least: int) -> list[np.ndarray]:
+    """End each row before the word that makes its start rare, as far as hashed sums of weights show it."""
+    code, out = np.zeros(len(weight), np.int64), []
+    size = 1 << (4 * len(weight)).bit_length()
+    for column in columns:
+        code = (code * 1_000_003 + column) % size
+        column = np.where(np.bincount(code, weight, size)[code] >= least, column, 0)
+        out.append(column if not out else np.where(out[-1] > 0, column, 0))
+    return out
+
+
 def frequent_prefixes(columns: list[np.ndarray], weight: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """Multikey three-way quicksort of row pointers; ``columns`` hold each row's words as numbers, 0 past its end.
 
@@ -141,39 +174,35 @@ def frequent_prefixes(columns: list[np.ndarray], weight: np.ndarray, least: int)
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], depth: int, least: int) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of rows sorted by group; a group is never cut in two."""
-    def count(table: pa.Table) -> pa.RecordBatch:
-        table = table.combine_chunks()
-        words = pc.split_pattern(table["phrase"], " ").combine_chunks()
-        ids = words.flatten().dictionary_encode()
-        starts = words.offsets.to_numpy()[:-1].astype(np.int64) - words.offsets[0].as_py()
-        sizes, flat = pc.list_value_length(words).to_numpy(), ids.indices.to_numpy().astype(np.int64) + 1
-        flat = np.append(flat, 0)
+    """Count the phrases of every group; rows come sorted by group."""
+    def count(rows: list[tuple]) -> pa.RecordBatch:
+        langs, leads, phrases, counts = zip(*rows, strict=True)
+        words = pc.split_pattern(pa.array([b"".join(phrases)[:-1]], pa.binary()), "\n").flatten().dictionary_encode()
+        ids = words.indices.to_numpy().reshape(-1, depth).astype(np.int64) + 1
+        ids[ids == 1 + words.dictionary.index(BREAK).as_py()] = 0
+        sizes = [len(c) // 4 for c in counts]
         # language and number of leading words come first, so a sorted part never mixes them
-        lead = table["lead"].to_numpy().astype(np.int64)
-        langs = table["lang"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
-        columns = [1 + langs * (depth + 1) + lead]
-        columns += [np.where(sizes > d, flat[np.minimum(starts + d, len(flat) - 1)], 0) for d in range(depth)]
-        found = [(row, size - 1, n) for row, size, n in frequent_prefixes(columns, table["n"].to_numpy(), least)
-                 if size - 1 >= lead[row]]
-        rows, length, n = np.array(found, np.int64).reshape(-1, 3).T
-        phrases = [" ".join(p.split(" ")[:k]) for p, k in zip(table["phrase"].take(pa.array(rows)).to_pylist(), length, strict=True)]
-        return pa.record_batch({"lang": table["lang"].take(pa.array(rows)).combine_chunks().cast(pa.string()),
-                                "phrase": pa.array(phrases, pa.string()), "words": length.astype(np.int32), "n": n})
-
-    held: list[pa.RecordBatch] = []
+        kinds = list(dict.fromkeys(zip(langs, leads, strict=True)))
+        kind = np.repeat([kinds.index(k) for k in zip(langs, leads, strict=True)], sizes)
+        weight = np.frombuffer(b"".join(counts), "<u4").astype(np.int64)
+        columns = _end_before_rare([kind + 1, *ids.T], weight, least)
+        found = [(row, size - 1, n) for row, size, n in frequent_prefixes(columns, weight, least) if size - 1 >= kinds[kind[row]][1]]
+        names = words.dictionary.to_pylist()
+        return pa.record_batch({
+            "lang": pa.array([kinds[kind[row]][0] for row, _, _ in found], pa.string()),
+            "phrase": pa.array([b" ".join([names[i - 1] for i in ids[row, :size]]).decode() for row, size, _ in found], pa.string()),
+            "words": pa.array([size for _, size, _ in found], pa.int32()), "n": pa.array([n for _, _, n in found], pa.int64())})
+
+    group, held = None, []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= SORTED_TOGETHER and batch["group"][-1] != held[0]["group"][0]:
-            table = pa.Table.from_batches(held)
-            group = table["group"].to_numpy()
-            cut = int(np.searchsorted(group, group[-1]))
-            yield count(table.slice(0, cut))
-            held = table.slice(cut).to_batches()
+        for name, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if name != group and held:
+                yield count(held)
+                held = []
+            group = name
+            held.append(row)
     if held:
-        yield count(pa.Table.from_batches(held))
+        yield count(held)
 
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT,
@@ -194,16 +223,16 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     kinds[common["bucket"].to_numpy()] = 1 + common["busy"].to_numpy().astype(np.uint8)
     shared = spark.sparkContext.broadcast(kinds)
 
+    groups = 1 + words.agg(F.sum("n")).first()[0] // GROUP if len(common) else 1
+
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(batch, "text", PORTION):
-                for lang, found in _split(part):
-                    yield from _suffixes(found, lang, shared.value, max_words)
+                for lang, words_in, line in _words(part):
+                    yield from _suffixes(lang, words_in, line, shared.value, max_words, groups)
 
-    routed = docs.mapInArrow(suffixes, "lang string, lead int, phrase string, n long")
-    routed = routed.withColumn("group", F.xxhash64("lang", "lead", F.expr("substring_index(phrase, ' ', lead)")))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    routed = routed.repartition(n, "group").sortWithinPartitions("group")
+    routed = docs.mapInArrow(suffixes, "group long, lang string, lead int, phrases binary, counts binary")
+    routed = routed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "group").sortWithinPartitions("group")
     counts = routed.mapInArrow(lambda b: _count_phrases(b, max_words, min_count),
                                "lang string, phrase string, words int, n long")
     return stored(counts, "phrase-counts"), words.groupBy("lang").agg(F.sum("n").alias("total"))

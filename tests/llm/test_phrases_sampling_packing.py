@@ -99,8 +99,8 @@ def test_collocations_match_a_count_of_all_phrases(docs):
     assert few == best_phrases(rows(), top=7)
 
 
-def test_groups_larger_than_what_is_sorted_together_stay_whole(docs, monkeypatch):
-    monkeypatch.setattr(collocations, "SORTED_TOGETHER", 10)
+def test_collocations_do_not_depend_on_the_number_of_groups(docs, monkeypatch):
+    monkeypatch.setattr(collocations, "GROUP", 100)
     assert sorted(map(tuple, collocations.collocations(docs).collect())) == best_phrases(rows())
 
 
