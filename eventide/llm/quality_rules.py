@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import broadcast_up_to
+from eventide.llm.common import broadcast_up_to, stored
 from eventide.session import ship_package
 from eventide.sources.tables import read_table
 
@@ -113,38 +113,39 @@ def choose_cutoffs(counts: dict[object, dict[int, int]], max_false_rejection: fl
 
 def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 stratum: str = "lang", label: str = "quality") -> DataFrame:
-    """``docs`` with their measures, ``base_failed`` and ``kept``.
+    """A verdict on every document: ``doc_id``, ``stratum``, the measures of its text, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or over half of the words in repeated
     three-word windows. ``kept`` is false for these and for documents that the
     proven rule of their stratum rejects. A null stratum is a stratum of its own;
     one without enough labelled good documents has no rule.
+
+    Texts of any length are measured whole and once; null and empty ones have no words and fail.
+    Rows that repeat an id get a verdict each, and labels that do count once. An empty table gives
+    no rows. Other columns are not read, so their names may be anything.
     """
-    ship_package(docs.sparkSession)
-    counted = docs.withColumn("_m", measures(F.col(text)))
-    counted = counted.select(*docs.columns, "_m.*")
+    spark = docs.sparkSession
+    ship_package(spark)
+    read = docs.select(F.col(doc_id).alias("doc_id"), F.col(stratum).alias("stratum"), measures(F.col(text)).alias("_m"))
+    counted = stored(read.select("doc_id", "stratum", "_m.*"), "text-measures")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
     rules = rule_values()
     kind = dict(docs.dtypes)[stratum]
 
-    good = labels.where(F.col(label) == 1).select(F.col(doc_id).alias("_good")).distinct()
-    proof = docs.select(doc_id, text, stratum).join(good, F.col(doc_id) == F.col("_good"), "left_semi")
-    third = F.pmod(F.xxhash64(F.col(doc_id), F.lit(7)), F.lit(3)) == 0
-
-    def measured(part: DataFrame) -> DataFrame:
-        part = part.select(F.col(stratum).alias("_of"), measures(F.col(text)).alias("_m"))
-        return part.select("_of", "_m.*").where(~failed)
+    good = labels.where(F.col(label) == 1).select(F.col(doc_id).alias("doc_id")).distinct()
+    proof = counted.where(~failed).join(good, "doc_id", "left_semi")
+    third = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(3)) == 0
 
     # one row per stratum
-    high = measured(proof.where(third)).groupBy("_of").agg(
+    high = proof.where(third).groupBy("stratum").agg(
         *[F.greatest(F.percentile_approx(v, HIGH, 10_000), F.lit(LEAST_HIGH)).alias(f"_high_{r}") for r, v in rules.items()]
     ).collect()
     columns = f"_s {kind}, " + ", ".join(f"_high_{r} double" for r in rules)
     level = F.floor(F.greatest(*[v / F.col(f"_high_{r}") for r, v in rules.items()]) * STEPS)
-    scales = broadcast_up_to(docs.sparkSession.createDataFrame([tuple(row) for row in high], columns), 100_000)
+    scales = broadcast_up_to(spark.createDataFrame([tuple(row) for row in high], columns), 100_000)
     # one row per stratum and level, of which there are at most STEPS / LEAST_HIGH
-    table = (measured(proof.where(~third)).join(scales, F.col("_of").eqNullSafe(F.col("_s")))
+    table = (proof.where(~third).join(scales, F.col("stratum").eqNullSafe(F.col("_s")))
              .groupBy("_s", level.alias("level")).count().collect())
     counts: dict[object, dict[int, int]] = {}
     for row in table:
@@ -152,15 +153,14 @@ def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     cutoffs = choose_cutoffs(counts)
     if not cutoffs:
         return counted.withColumn("kept", ~failed)
-    rows = [(*row, cutoffs[row["_of"]]) for row in high if row["_of"] in cutoffs]
-    found = broadcast_up_to(docs.sparkSession.createDataFrame(rows, columns + ", _cut long"), 100_000)
+    rows = [(*row, cutoffs[row["stratum"]]) for row in high if row["stratum"] in cutoffs]
+    found = broadcast_up_to(spark.createDataFrame(rows, columns + ", _cut long"), 100_000)
     rejected = F.coalesce(level >= F.col("_cut"), F.lit(False))
-    return (counted.join(found, F.col(stratum).eqNullSafe(F.col("_s")), "left")
+    return (counted.join(found, F.col("stratum").eqNullSafe(F.col("_s")), "left")
             .withColumn("kept", ~failed & ~rejected).drop("_s", "_cut", *[f"_high_{r}" for r in rules]))
 
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Every document's quality measures, and whether the base rule and the proven rule keep it."""
-    docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
-    return apply_rules(docs, read_table(spark, base, "labels")).select(
+    return apply_rules(read_table(spark, base, "documents"), read_table(spark, base, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
