@@ -18,6 +18,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +98,7 @@ class WordTokenizer:
             core = low.rstrip(PUNCTUATION)
             if b"<|" in word:
                 parts[word] = (word,)
-            elif core != low and core and (core[-1:].isalpha() or core[-1] > 127 and core.decode()[-1].isalpha()):
+            elif core != low and core and (core[-1:].isalpha() or core[-1] > 127 and core.decode().lower()[-1].isalpha()):
                 parts[word] = (core, low[len(core):])
             else:
                 parts[word] = (low,)
@@ -113,16 +114,18 @@ class WordTokenizer:
         return out
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str, end_id: int) -> WordTokenizer:
+    """One tokenizer per worker process; the words it has seen serve later tasks too."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(path, end_id)
+
+
 def token_ids(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end_id: int) -> DataFrame:
     """``_id`` and ``_ids``: every document's token ids, packed."""
-    tools: dict[str, WordTokenizer] = {}
-
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if not tools:
-            tools["words"] = WordTokenizer(tokenizer, end_id)
-        return pa.array(tools["words"].encode(texts.cast(pa.binary()).to_pylist()), pa.binary())
+        return pa.array(_tokenizer(tokenizer, end_id).encode(texts.cast(pa.binary()).to_pylist()), pa.binary())
 
     return docs.select(F.col(doc_id).cast("long").alias("_id"), encode(F.col(text)).alias("_ids"))
 

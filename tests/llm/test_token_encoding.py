@@ -1,6 +1,7 @@
 """Token ids and their coding, without Spark."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -35,3 +36,12 @@ def test_block_round_trip_and_damage(n):
     damaged[-1] ^= 1
     with pytest.raises(ValueError):
         token_files.decode_block(bytes(damaged), table, table.decoder())
+
+
+def test_random_texts_get_the_ids_of_the_library():
+    rng = random.Random(4)
+    letters = ["a", "B", "é", "İ", "ß", "日", "´", "́", "5", " ", "  ", "\n", *"%.,:!?#$&*|'-", "<|endoftext|>"]
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 25))) for _ in range(8000)]
+    plain = Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)
+    for text, ids, packed in zip(texts, plain, token_files.WordTokenizer(PATH, 2).encode([t.encode() for t in texts]), strict=True):
+        assert token_files.unpack(packed).tolist() == ids.ids + [2], text
