@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from eventide.sources.tables import read_table
 SEQUENCE = 1024
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 1_000_000  # some 200 MB in each worker
 PORTION = 4 << 20  # bytes of text
 
 # Unicode white space. A text is cut before each blank that starts a word, where the tokenizer always cuts.
@@ -49,20 +50,34 @@ class ChunkTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        ids = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        return [packed[a:b] for a, b in pairwise(accumulate((4 * len(i) for i in ids), initial=0))]
+
+    def _learn(self, chunks: set[str]) -> set[str]:
+        """Encode chunks not met before; stops and commas behind a word are tokens of their own, so each is encoded once."""
+        ends = {}
+        for chunk in chunks:
+            word = chunk.rstrip(".,")
+            if len(word) < len(chunk) and word[-1:].isalpha():
+                ends[chunk] = word, chunk[len(word):]
+        new = list((chunks - ends.keys()).union(*ends.values()).difference(self.known))
+        self.known.update(zip(new, self._encode(new), strict=True))
+        self.known.update({chunk: self.known[word] + self.known[end] for chunk, (word, end) in ends.items()})
+        return chunks.union(new)
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian 32-bit numbers."""
         split = [None if any(s in t for s in self.special) else CHUNKS.findall(t) for t in texts]
-        new = list(set().union(*filter(None, split)).difference(self.known))
         full = len(self.known) > CACHED_CHUNKS
-        self.known.update(zip(new, self._encode(new), strict=True))
+        new = self._learn(set().union(*filter(None, split)).difference(self.known))
         look_up = self.known.__getitem__
-        yield from [b"".join(map(look_up, chunks)) if chunks is not None else self._encode([text])[0]
-                    for chunks, text in zip(split, texts, strict=True)]
+        found = [b"".join(map(look_up, chunks)) if chunks is not None else self._encode([text])[0]
+                 for chunks, text in zip(split, texts, strict=True)]
         if full:  # the early, frequent chunks stay and the new ones go again
             for chunk in new:
                 del self.known[chunk]
+        return found
 
 
 @lru_cache(maxsize=1)

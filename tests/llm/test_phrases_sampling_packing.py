@@ -156,13 +156,16 @@ def test_resampling_prefers_texts_like_the_target(spark):
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
 
 
-def test_chunks_give_the_tokenizer_s_own_ids():
+def test_chunks_give_the_tokenizer_s_own_ids(monkeypatch):
     rng = random.Random(8)
     letters = list("ab Zé9 \n\t .,'s  \xa0 \x85\x1c​!") + ["'ll", " <|endoftext|>", "日本", "🙂", "İ", "\r\n"]
     texts = ["".join(rng.choices(letters, k=rng.randint(0, 40))) for _ in range(5000)]
     plain = Tokenizer.from_file(TOKENIZER)
     expected = [np.array(e.ids, "<u4").tobytes() for e in plain.encode_batch(texts, add_special_tokens=False)]
-    assert list(packing.ChunkTokenizer(TOKENIZER).encode(texts)) == expected
+    chunks = packing.ChunkTokenizer(TOKENIZER)
+    assert chunks.encode(texts) == expected
+    monkeypatch.setattr(packing, "CACHED_CHUNKS", 5)
+    assert [chunks.encode([t]) for t in texts] == [[e] for e in expected]
 
 
 def test_packed_sequences_hold_every_token_once(docs):
