@@ -13,6 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.udtf import AnalyzeResult
 
 from eventide.functions.time import col_
 from eventide.session import ship_package
@@ -94,6 +95,30 @@ class SplitUrl:
             yield i, p, len(p.encode("utf-16-be")) // 2
 
 
+@udtf
+class LargestTwo:
+    """Table aggregate: the two rows of each partition with the largest last column, and their ``rank``.
+
+    ``SELECT * FROM largest_two(TABLE(SELECT day, cnt FROM counts) PARTITION BY day)``. Rows whose last
+    column is null are skipped; equal values both count.
+    """
+
+    @staticmethod
+    def analyze(table):
+        return AnalyzeResult(T.StructType([*table.dataType.fields, T.StructField("rank", T.IntegerType())]))
+
+    def __init__(self):
+        self.best = []
+
+    def eval(self, row):
+        if row[-1] is not None:
+            self.best = sorted([*self.best, tuple(row)], key=lambda r: r[-1], reverse=True)[:2]
+
+    def terminate(self):
+        for rank, row in enumerate(self.best, 1):
+            yield *row, rank
+
+
 def truncated_div(num: Column, den: Column) -> Column:
     """Exact integer quotient truncated toward zero; null when ``den`` is null or 0.
 
@@ -128,8 +153,9 @@ def weighted_avg_udf(value: pd.Series, weight: pd.Series) -> int | None:
 
 
 def register(spark: SparkSession) -> None:
-    """Register the Python forms under SQL names: string_hash, split_url, weighted_avg."""
+    """Register the Python forms under SQL names: string_hash, split_url, largest_two, weighted_avg."""
     ship_package(spark)
     spark.udf.register("string_hash", string_hash_udf)
     spark.udtf.register("split_url", SplitUrl)
+    spark.udtf.register("largest_two", LargestTwo)
     spark.udf.register("weighted_avg", weighted_avg_udf)

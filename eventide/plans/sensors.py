@@ -209,22 +209,3 @@ SELECT arrival_seq, sensor_id, ts, temperature,
        CASE WHEN temperature < 32.0 THEN 'freezing alert for ' || sensor_id END AS alert
 FROM sensor_readings
 """
-
-
-def replay_slices(df: DataFrame, n: int = 1000, order: str = "arrival_seq") -> DataFrame:
-    """Number rows 1, 2, ... by ``order`` and tag each with its slice ``(r - 1) div n``."""
-    from eventide.operators import ranking
-    ranked = ranking.rank_all(df, [F.col(order)], "_r")
-    return ranked.withColumn("slice", F.floor((F.col("_r") - 1) / n).cast("long")).drop("_r")
-
-
-def replay_table_stream(spark: SparkSession, base: str, n: int = 1000) -> DataFrame:
-    """The readings table with the slice each row is replayed in."""
-    out = replay_slices(readings(spark, base), n)
-    return out.select("arrival_seq", "sensor_id", "ts", "temperature", "slice")
-
-
-REPLAY_TABLE_STREAM_SQL = """
-SELECT arrival_seq, sensor_id, ts, temperature, CAST((row_number() OVER (ORDER BY arrival_seq) - 1) // 1000 AS BIGINT) AS slice
-FROM sensor_readings
-"""

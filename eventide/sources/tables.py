@@ -62,6 +62,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("status", T.StringType()),
         T.StructField("ts", T.LongType()),
     ]),
+    "order_events": T.StructType([
+        T.StructField("event_seq", T.LongType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("tx_id", T.StringType()),
+        T.StructField("ts", T.LongType()),
+    ]),
     "behavior_rules": T.StructType([
         T.StructField("rule_id", T.LongType()),
         T.StructField("action1", T.StringType()),

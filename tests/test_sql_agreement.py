@@ -12,7 +12,8 @@ import os
 import pytest
 from table_checks import assert_same_rows, duck_over
 
-from eventide.plans import cells, clicks, delivery, documents, lateness, payments, profiles, sensors, shop, weblog
+from eventide.plans import (cells, clicks, customers, delivery, documents, lateness, payments, profiles, sensors, shop,
+                            streams, weblog)
 from eventide.sources import ingest
 
 RENDERED_LINES_SQL = "SELECT line FROM (" + clicks.RENDER_CLICK_RECORDS_SQL + ")"
@@ -71,7 +72,7 @@ JOBS = [
     (shop.rebalance_rows, shop.REBALANCE_ROWS_SQL),
     (payments.reconcile_payments, payments.RECONCILE_PAYMENTS_SQL),
     (clicks.render_click_records, clicks.RENDER_CLICK_RECORDS_SQL),
-    (sensors.replay_table_stream, sensors.REPLAY_TABLE_STREAM_SQL),
+    (streams.replay_table_stream, streams.REPLAY_TABLE_STREAM_SQL),
     (profiles.rolling_count, profiles.ROLLING_COUNT_SQL),
     (sensors.rolling_min_by_max_by, sensors.ROLLING_MIN_BY_MAX_BY_SQL),
     (sensors.rolling_min_max, sensors.ROLLING_MIN_MAX_SQL),
@@ -102,6 +103,11 @@ JOBS = [
     (clicks.window_pv_per_uv, clicks.WINDOW_PV_PER_UV_SQL),
     (clicks.window_uv, clicks.WINDOW_UV_SQL),
     (documents.word_count, documents.WORD_COUNT_SQL),
+    (customers.order_timeout, customers.ORDER_TIMEOUT_SQL),
+    (customers.bought_together, customers.BOUGHT_TOGETHER_SQL),
+    (customers.category_funnel, customers.CATEGORY_FUNNEL_SQL),
+    (customers.daily_retention, customers.DAILY_RETENTION_SQL),
+    (customers.page_transitions, customers.PAGE_TRANSITIONS_SQL),
     (documents.word_count_ranked, documents.WORD_COUNT_RANKED_SQL),
     (documents.word_count_running, documents.WORD_COUNT_RUNNING_SQL),
 ]
