@@ -18,6 +18,7 @@ A key holding a third of all rows is spread over every bucket.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 
@@ -52,10 +53,26 @@ def _order_value(df: DataFrame, c: str) -> Column:
     return F.col(c).cast("double")
 
 
+def _bucketed(df: DataFrame, value: str, bounds: list[float], out: str) -> DataFrame:
+    """Add ``out``: the number of the range between ``bounds`` that ``value`` falls into; -1 for null."""
+    # a table without order values has no quantiles; any one bound will do for it
+    splits = [float("-inf")] + (sorted(set(bounds)) or [0.0]) + [float("inf")]
+    found = Bucketizer(splits=splits, inputCol=value, outputCol="_bktd", handleInvalid="keep").transform(df)
+    # a null order value sorts first, so it takes a bucket ahead of all others
+    return found.withColumn(out, F.coalesce(F.col("_bktd").cast("int"), F.lit(-1))).drop("_bktd")
+
+
+def _is_number_or_time(df: DataFrame, c: str) -> bool:
+    return isinstance(df.schema[c].dataType, (T.NumericType, T.TimestampType, T.TimestampNTZType))
+
+
 def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = None,
-                      bounds_from: DataFrame | None = None) -> DataFrame:
+                      bounds_from: DataFrame | None = None, then: str | None = None) -> DataFrame:
     """Add ``_bkt``: the range bucket of ``order_col`` (buckets ascend with it; nulls get -1).
 
+    Where one value fills whole buckets (a load that gave all rows the same time), the next
+    order column ``then`` divides its rows, if it is a number or a time.
+
     Bucket bounds are approximate quantiles, found in one pass with an error of a
     quarter bucket; only the ``n_buckets`` bounds reach the driver. ``bounds_from`` is a smaller table
     with the same ``order_col`` (say, the documents a token table came from)
@@ -66,13 +83,20 @@ def add_order_buckets(df: DataFrame, order_col: str, n_buckets: int | None = Non
     source = keyed if bounds_from is None else bounds_from.select(_order_value(bounds_from, order_col).alias("_okey"))
     probs = [i / n for i in range(1, n)]
     qs = source.approxQuantile("_okey", probs, 1 / (4 * n)) if probs else []
-    # a table without order values has no quantiles; any one bound will do for it
-    splits = [float("-inf")] + (sorted(set(qs)) or [0.0]) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_okey", outputCol="_bktd",
-                          handleInvalid="keep").transform(keyed)
-    # a null order value sorts first, so it takes a bucket ahead of all others
-    bucket = F.coalesce(F.col("_bktd").cast("int"), F.lit(-1))
-    return bucketed.withColumn(BKT, bucket).drop("_okey", "_bktd")
+    bucketed = _bucketed(keyed, "_okey", qs, BKT)
+    tied = [value for value, times in Counter(qs).items() if times > 1]
+    if tied and then is not None and bounds_from is None and _is_number_or_time(df, then):
+        parts = max(Counter(qs).values()) + 1
+        keyed = bucketed.withColumn("_next", _order_value(df, then))
+        # at most n bounds for each of the few tied values
+        found = keyed.where(F.col("_okey").isin(tied)).groupBy("_okey").agg(
+            F.percentile_approx("_next", [i / parts for i in range(1, parts)], 4 * parts).alias("b")).collect()
+        bounds = [b for row in found for b in row["b"] or []]
+        size = len(set(bounds)) + 3
+        # within its bucket a tied value comes first, followed by what is larger
+        inside = F.when(F.col("_okey").isin(tied), F.col("_part") + 1).otherwise(size - 1)
+        bucketed = _bucketed(keyed, "_next", bounds, "_part").withColumn(BKT, F.col(BKT) * size + inside).drop("_next", "_part")
+    return bucketed.drop("_okey")
 
 
 def _agg(kind: str, e: Column) -> Column:
@@ -102,7 +126,8 @@ def running(df: DataFrame, keys: list[str], order_cols: list[str], aggs: list[Ru
     uniquely, or rows tied in it must be interchangeable.
     """
     lead = bucket_on or order_cols[0]
-    b = add_order_buckets(df, lead, n_buckets, bounds_from=bounds_from)
+    then = order_cols[1] if lead == order_cols[0] and len(order_cols) > 1 else None
+    b = add_order_buckets(df, lead, n_buckets, bounds_from=bounds_from, then=then)
     # The keys travel as one struct: never null itself, with null fields equal,
     # so the carry-in join is a plain equi-join on the same (key, bucket)
     # columns the in-bucket window is partitioned by, and needs no new shuffle

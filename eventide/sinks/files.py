@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def one_line(text: Column) -> Column:
+    """``text`` without line breaks: they become ``\\n`` and ``\\r``, and a backslash becomes two."""
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def original_text(line: Column) -> Column:
+    """What :func:`one_line` was given."""
+    # pairs of backslashes are split off first, so one that is left always belongs to a line break
+    parts = F.transform(F.split(line, r"\\\\", -1), lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(parts, "\\")
 
 
 def write_text_lines(df: DataFrame, path: str, column: str = "line", max_records_per_file: int = 1_000_000) -> None:
     """Write one UTF-8 line per row into ``path`` (batch), rolling files at a record count."""
-    (df.select(column).write.mode("append").option("maxRecordsPerFile", max_records_per_file)
+    (df.select(one_line(F.col(column)).alias(column)).write.mode("append").option("maxRecordsPerFile", max_records_per_file)
        .option("encoding", "UTF-8").text(path))
 
 
@@ -21,7 +36,7 @@ def stream_text_lines(stream_df: DataFrame, path: str, checkpoint: str, column:
     only files of committed batches, and a restart from ``checkpoint``
     neither loses nor repeats a batch.
     """
-    writer = (stream_df.select(column).writeStream.format("text")
+    writer = (stream_df.select(one_line(F.col(column)).alias(column)).writeStream.format("text")
               .option("path", path).option("checkpointLocation", checkpoint)
               .option("maxRecordsPerFile", max_records_per_file).outputMode("append"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -29,7 +44,7 @@ def stream_text_lines(stream_df: DataFrame, path: str, checkpoint: str, column:
 
 def read_committed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read back every committed line of a text sink folder."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path).select(original_text(F.col("value")).alias("line"))
 
 
 def create_csv_table(spark: SparkSession, name: str, schema_ddl: str, location: str) -> None:

@@ -10,7 +10,7 @@ from table_checks import write_table
 
 from eventide.plans import cells, delivery, lateness, profiles, shop
 from eventide.session import scratch_path
-from eventide.sinks import external, jdbc
+from eventide.sinks import external, files, jdbc
 from eventide.sources.tables import SCHEMAS, table_path
 from eventide.streaming import replay
 
@@ -108,3 +108,26 @@ def test_snapshot_view_moves_to_the_new_state(spark):
     cells.write_snapshot(spark.range(5), view)
     assert spark.table(view).count() == 5
     assert spark.read.parquet(first).count() == 3
+
+
+def test_line_breaks_in_values_stay_in_their_line(spark, scratch):
+    texts = ["a\nb", "a\\nb", "\r\n", "\\", "\\\\n\n", "plain", ""]
+    files.write_text_lines(spark.createDataFrame([(t,) for t in texts], "line STRING"), f"{scratch}/lines")
+    assert sorted(r["line"] for r in files.read_committed_lines(spark, f"{scratch}/lines").collect()) == sorted(texts)
+
+
+def test_batch_that_fails_twice_is_stored_once(spark, monkeypatch):
+    target, plain, failures = delivery.embedded_database(spark, "APPENDED"), jdbc.append, [1, 2]
+    jdbc.ensure_table(spark, target, f'"k" CLOB, {jdbc.BATCH_COLUMNS}')
+
+    def append(df, *rest):
+        plain(df.limit(20) if failures else df, *rest)
+        if failures:
+            raise RuntimeError(f"made-up failure {failures.pop()}")
+
+    monkeypatch.setattr(jdbc, "append", append)
+    rows = spark.range(50).select(F.col("id").cast("string").alias("k"))
+    for _ in range(2):
+        jdbc.append_batch(rows, target, 0)
+    jdbc.append_batch(rows.limit(1), target, 1)
+    assert Counter(r["k"] for r in jdbc.read_in_parts(spark, target).collect()).total() == 51 and not failures
