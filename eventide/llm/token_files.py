@@ -38,8 +38,8 @@ CODERS = 4096
 BLOCK_TOKENS = 1 << 20
 LOW = np.uint64(1 << 31)  # coder states stay in [LOW, LOW << 32)
 HEADER = struct.Struct("<4sIIIII")  # magic, documents, tokens, coders, words, crc32 of all that follows
-CACHED_WORDS = 250_000
-TOGETHER_BYTES = 8 << 20
+CACHED_WORDS = 700_000  # some 200 MB in each worker
+TOGETHER_BYTES = 4 << 20
 # Characters that never join a letter before them in one token.
 PUNCTUATION = b".,:;!?#$%&*|"
 
