@@ -127,13 +127,16 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     Sources take ``weights`` in turn, ordered by code point with null last.
     Null and empty texts have no words; they follow the copies of their source's
     shortest documents. Rows that repeat in id and text share one draw. An empty
-    table gives an empty mix.
+    table gives an empty mix. Other columns may have any names.
     """
     measures = ["_size", "_class", "_source", "_draw"]
-    measured = with_measures(docs, doc_id, text, source, seed)
+    # each row travels as one value, so its column names meet none of the plan's
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(doc_id).alias("_id"), F.col(text).alias("_text"),
+                       F.col(source).alias("_from"))
+    measured = with_measures(rows, "_id", "_text", "_from", seed).drop("_id", "_text", "_from")
     plan = stored(mixing_plan(stored(measured.select(*measures), "mixing-sizes"), weights, cap), "mixing-cuts")
     mixed = with_copies(measured, plan).where("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
+    return mixed.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("_row.*")
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
