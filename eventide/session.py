@@ -50,12 +50,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     The cluster names it in ``spark.checkpoint.dir``. Only when it is unset, as in
-    a local test session, is a fresh folder of this process's own taken.
+    a local test session, is a fresh folder of this process's own taken; on a
+    cluster, where other machines would not see it, that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="eventide-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
