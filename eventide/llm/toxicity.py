@@ -1,11 +1,11 @@
 """Toxicity by compression distance: which of two zstandard dictionaries shortens a text's words more?
 
-One dictionary is trained on toxic text, the other on ordinary text, each from
-word beginnings that its own class uses and the other does not. Every word of a
-text is a window: it is compressed with both dictionaries, and the bytes that
-the toxic one saves over the other are the window's distance. A text's strongest
-window decides; its chance of being toxic is read from distances measured on
-labelled documents that trained no dictionary. Longer words, and text written
+One dictionary is trained on toxic text, from word beginnings that hardly occur
+elsewhere, the other on the words of ordinary text that look most like them. Every
+word of a text is a window and compressed with both. If the toxic dictionary gives
+the shorter result, the share of the window that it saves is the window's distance,
+else 0. A text's strongest window decides; its chance of being toxic is read from
+distances measured on labelled documents that trained no dictionary. Longer words, and text written
 without spaces, are cut into overlapping windows that cover all of it.
 
 Only word beginnings of labelled documents are learned from, so the model holds
@@ -25,13 +25,11 @@ import zstandard as zstd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import WORD_GAPS, ascii_lower
 from eventide.session import ship_package
 from eventide.sources.tables import read_table
 
-# The labelled documents that a model is fitted on: at most so many of each kind,
-# and of each document at most so many distinct words.
-TOXIC_SAMPLE, ORDINARY_SAMPLE, SAMPLE_WORDS = 1000, 3000, 2000
+# The labelled documents that a model is fitted on: at most so many of each kind.
+TOXIC_SAMPLE, ORDINARY_SAMPLE = 1000, 3000
 # Bytes of a word (with its marks) that are compared, and those written in capitals so
 # that the start of a word never matches the inside of another one.
 WINDOW, CAPITALS = 12, 5
@@ -41,6 +39,12 @@ STRIDE = 3
 PIECES = 150
 # A run that always compresses, so that a single match in the window already shows.
 PRIMER = b"-" * 24
+# zstandard looks for no match that starts in the last eight bytes, so a window needs something behind it.
+TAIL = b"-" * 8
+# Bytes that no text has: what a window costs that neither dictionary shortens.
+UNMATCHED = bytes(range(1, 9))
+# A window's distance: the bytes saved, in twentieths of its length.
+LEVELS = 20
 CACHED_WINDOWS = 500_000
 
 _WORD_BYTES = bytes(i if 48 <= i < 58 or 97 <= i < 123 or i >= 128 else 32 for i in range(256))
@@ -65,13 +69,18 @@ def windows_of(words: Iterable[bytes]) -> set[bytes]:
     return found
 
 
+def text_windows(text: bytes | None) -> set[bytes]:
+    """The distinct windows of a whole text; none for null."""
+    return windows_of(set((text or b"").lower().translate(_WORD_BYTES).split()))
+
+
 def _compressor(pieces: list[bytes]) -> zstd.ZstdCompressor:
     options = zstd.ZstdCompressionParameters(
         window_log=12, hash_log=9, chain_log=11, search_log=5, strategy=zstd.STRATEGY_GREEDY,
         min_match=SHORTEST_MATCH, target_length=8, write_content_size=False, write_dict_id=False,
         format=zstd.FORMAT_ZSTD1_MAGICLESS)
-    # the best pieces come last, nearest to the text; a dictionary needs eight bytes
-    content = b"".join(reversed(pieces)).rjust(8, b"\x00")
+    # the best pieces come last, nearest to the text, but for eight bytes that are not searched
+    content = b"".join(reversed(pieces)) + b"\x00" * 8
     trained = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
     trained.precompute_compress(compression_params=options)
     return zstd.ZstdCompressor(dict_data=trained, compression_params=options)
@@ -113,6 +122,16 @@ def distinctive_pieces(own: list[set[bytes]], other: list[set[bytes]], limit: in
     return chosen
 
 
+def lookalikes(toxic: list[bytes], own: list[set[bytes]], other: list[set[bytes]], limit: int = PIECES) -> list[bytes]:
+    """The windows of ordinary texts ``own`` that a toxic dictionary would shorten most often by mistake."""
+    model = ToxicityModel(toxic, [], [])
+    counts = Counter(w for words in own for w in words)
+    foreign = Counter(w for words in other for w in words if w in counts)
+    ratio = len(own) / max(1, len(other))
+    worth = {w: n * model.distance({w}) for w, n in counts.items() if n >= 3 and 2 * n >= ratio * foreign[w]}
+    return sorted((w for w, n in worth.items() if n), key=lambda w: (-worth[w], w))[:limit]
+
+
 @dataclass
 class ToxicityModel:
     """Pieces of both dictionaries, and the chance of being toxic by strongest distance from 0 on."""
@@ -128,24 +147,27 @@ class ToxicityModel:
         return self.__dict__ | {"_tools": None}
 
     def distance(self, windows: set[bytes]) -> int:
-        """The most bytes that the toxic dictionary saves over the ordinary one in any window."""
+        """The largest share, 0 to ``LEVELS``, of any window that the toxic dictionary saves over the ordinary one."""
         if self._tools is None:
             content = b"".join(reversed(self.toxic)), b"".join(reversed(self.ordinary))
             matches = {c[i:i + SHORTEST_MATCH] for c in content for i in range(len(c) - SHORTEST_MATCH + 1)}
-            self._tools = _compressor(self.toxic).compress, _compressor(self.ordinary).compress, matches, {}
-        toxic, ordinary, matches, known = self._tools
+            toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
+            plain = len(toxic(PRIMER + UNMATCHED + TAIL)) - len(UNMATCHED)
+            self._tools = toxic, ordinary, plain, matches, {}
+        toxic, ordinary, plain, matches, known = self._tools
         if len(known) > CACHED_WINDOWS:
             known.clear()
         for w in windows:
             if w not in known:
                 # where neither dictionary has a match, both compress alike
                 same = matches.isdisjoint([w[i:i + SHORTEST_MATCH] for i in range(len(w) - SHORTEST_MATCH + 1)])
-                known[w] = 0 if same else len(ordinary(PRIMER + w)) - len(toxic(PRIMER + w))
+                size = 0 if same else len(toxic(PRIMER + w + TAIL))
+                nearer = not same and size < len(ordinary(PRIMER + w + TAIL))
+                known[w] = min(max(LEVELS * (plain + len(w) - size) // len(w), 0), LEVELS) if nearer else 0
         return max(map(known.__getitem__, windows), default=0)
 
     def score(self, text: bytes | None) -> float:
-        words = set((text or b"").lower().translate(_WORD_BYTES).split())
-        return self.chances[min(max(self.distance(windows_of(words)), 0), len(self.chances) - 1)]
+        return self.chances[min(self.distance(text_windows(text)), len(self.chances) - 1)]
 
 
 def _rising(hits: np.ndarray, all_: np.ndarray) -> list[float]:
@@ -159,44 +181,73 @@ def _rising(hits: np.ndarray, all_: np.ndarray) -> list[float]:
     return [h / n for h, n, k in blocks for _ in range(k)]
 
 
-def fit(texts: list[list[str]], toxic: list[bool], ordinary_weight: float = 1.0) -> ToxicityModel:
-    """Fit on the distinct words of labelled texts; ``ordinary_weight`` is how many each ordinary text stands for.
+def train(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> ToxicityModel:
+    """Both dictionaries, from the windows of texts of each kind; nothing is called toxic before calibration."""
+    pieces = distinctive_pieces(toxic, ordinary)
+    return ToxicityModel(pieces, lookalikes(pieces, ordinary, toxic), [0.0])
 
-    Two thirds train the dictionaries, every third text of a kind calibrates the
-    distances. Without toxic texts nothing is ever called toxic.
-    """
-    same: dict[bytes, bytes] = {}  # one object for each window, however many texts have it
-    windows = [{same.setdefault(x, x) for x in windows_of(w.encode() for w in words if w)} for words in texts]
-    kinds = [[w for w, t in zip(windows, toxic, strict=True) if t is kind] for kind in (True, False)]
-    train = [[w for i, w in enumerate(kind) if i % 3] for kind in kinds]
-    model = ToxicityModel(distinctive_pieces(*train), distinctive_pieces(train[1][:len(train[0])], train[0]), [0.0])
-    levels = np.zeros((2, 16))
-    for k, kind in enumerate(kinds):
-        for w in kind[::3]:
-            levels[k, min(max(model.distance(w), 0), 15)] += (1.0, ordinary_weight)[k]
+
+def calibrate(model: ToxicityModel, levels: np.ndarray) -> ToxicityModel:
+    """Read the chances from how many toxic (first row) and ordinary texts have each distance."""
     hits, all_ = levels[0], levels.sum(axis=0)
     prior = hits.sum() / max(all_.sum(), 1)
     model.chances = _rising(hits + prior * 0.1, all_ + 0.1)
     return model
 
 
+def fit(texts: list[str], toxic: list[bool]) -> ToxicityModel:
+    """Fit on labelled texts in memory: two thirds train the dictionaries, every third text of a kind calibrates."""
+    windows = [text_windows(t.encode()) for t in texts]
+    kinds = [[w for w, t in zip(windows, toxic, strict=True) if t is kind] for kind in (True, False)]
+    model = train(*[[w for i, w in enumerate(kind) if i % 3] for kind in kinds])
+    return calibrate(model, np.array([np.bincount([model.distance(w) for w in kind[::3]], minlength=LEVELS + 1) for kind in kinds]))
+
+
 def fit_on(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
            label: str = "toxic") -> ToxicityModel:
-    """Fit on a bounded sample of the labelled documents, drawn by a hash of the id.
+    """Fit on whole texts of a bounded number of labelled documents, drawn by a hash of the id.
 
-    Labels other than 0 and 1 and labels of unknown documents are not used.
+    Two thirds train the dictionaries, the others calibrate. The driver gets each window once, with the
+    documents that hold it, and counts of distances. Null and empty texts have no windows, repeated rows
+    count once in training, labels other than 0 and 1 and labels of unknown documents are not used, and
+    without toxic texts, as in an empty table, nothing is ever called toxic.
     """
     rows = labels.select(F.col(doc_id).alias("_id"), (F.col(label) == 1).alias("_toxic")).where(F.col(label).isin(0, 1))
     sizes = {r["_toxic"]: r["count"] for r in rows.groupBy("_toxic").count().collect()}
     order = F.xxhash64("_id", F.lit(11))
     sample = (rows.where("_toxic").orderBy(order, "_id").limit(TOXIC_SAMPLE)
               .unionByName(rows.where("not _toxic").orderBy(order, "_id").limit(ORDINARY_SAMPLE)))
-    words = F.slice(F.array_distinct(F.split(ascii_lower(F.coalesce(F.col(text), F.lit(""))), WORD_GAPS)), 1, SAMPLE_WORDS)
-    # the sample's bound above makes it small enough to broadcast and to collect
-    found = docs.select(F.col(doc_id).alias("_id"), F.col(text)).join(F.broadcast(sample), "_id")
-    found = sorted(found.select("_id", "_toxic", words.alias("words")).collect(), key=lambda r: (r["_id"], r["words"]))
-    return fit([r["words"] for r in found], [r["_toxic"] for r in found],
-               max(1.0, sizes.get(False, 0) / ORDINARY_SAMPLE) / max(1.0, sizes.get(True, 0) / TOXIC_SAMPLE))
+    # the sample's bound above makes it small enough to broadcast
+    found = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(sample), "_id")
+    calibrates = F.pmod(F.xxhash64("_id", F.lit(12)), F.lit(3)) == 0
+
+    @F.arrow_udf("array<binary>")
+    def windows(texts: pa.Array) -> pa.Array:
+        return pa.array([list(text_windows(t)) for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.binary()))
+
+    held = (found.where(~calibrates).select("_id", "_toxic", F.explode(windows("_text")).alias("window"))
+            .groupBy("window").agg(F.collect_set(F.struct("_toxic", "_id")).alias("texts")))
+    # a beginning in fewer than three texts is never learned
+    held = held.withColumn("start", F.substring("window", 1, SHORTEST_MATCH))
+    common = held.groupBy("start").agg(F.sum(F.size("texts")).alias("n")).where("n >= 3")
+    texts: dict[bool, dict[int, set[bytes]]] = {True: defaultdict(set), False: defaultdict(set)}
+    for row in sorted(held.join(common, "start", "left_semi").select("window", "texts").collect()):
+        window = bytes(row["window"])
+        for kind, number in row["texts"]:
+            texts[kind][number].add(window)
+    model = train(*[[kind[number] for number in sorted(kind)] for kind in texts.values()])
+
+    @F.arrow_udf("int")
+    def distance(texts: pa.Array) -> pa.Array:
+        return pa.array([model.distance(text_windows(t)) for t in texts.cast(pa.binary()).to_pylist()], pa.int32())
+
+    levels = np.zeros((2, LEVELS + 1))
+    for row in found.where(calibrates).groupBy("_toxic", distance("_text").alias("level")).count().collect():
+        levels[0 if row["_toxic"] else 1, row["level"]] = row["count"]
+    # each sampled text stands for as many as its kind has for each one drawn
+    levels[0] *= max(1.0, sizes.get(True, 0) / TOXIC_SAMPLE)
+    levels[1] *= max(1.0, sizes.get(False, 0) / ORDINARY_SAMPLE)
+    return calibrate(model, levels)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
