@@ -12,8 +12,8 @@ import os
 import pytest
 from table_checks import assert_same_rows, duck_over
 
-from eventide.plans import (cells, clicks, customers, delivery, documents, lateness, payments, profiles, sensors, shop,
-                            streams, weblog)
+from eventide.plans import (cells, clicks, customers, delivery, documents, history, lateness, payments, profiles, reports,
+                            sensors, shop, streams, weblog)
 from eventide.sources import ingest
 
 RENDERED_LINES_SQL = "SELECT line FROM (" + clicks.RENDER_CLICK_RECORDS_SQL + ")"
@@ -108,6 +108,12 @@ JOBS = [
     (customers.category_funnel, customers.CATEGORY_FUNNEL_SQL),
     (customers.daily_retention, customers.DAILY_RETENTION_SQL),
     (customers.page_transitions, customers.PAGE_TRANSITIONS_SQL),
+    (reports.shop_report, reports.SHOP_REPORT_SQL),
+    (reports.sensor_hourly_series, reports.SENSOR_HOURLY_SERIES_SQL),
+    (reports.page_outages, reports.PAGE_OUTAGES_SQL),
+    (reports.landing_pages, reports.LANDING_PAGES_SQL),
+    (history.click_history, history.CLICK_HISTORY_SQL),
+    (streams.cart_reminders, streams.CART_REMINDERS_SQL),
     (documents.word_count_ranked, documents.WORD_COUNT_RANKED_SQL),
     (documents.word_count_running, documents.WORD_COUNT_RUNNING_SQL),
 ]
