@@ -15,8 +15,7 @@ a few kilobytes and is sent to every task as it is.
 from __future__ import annotations
 
 import heapq
-from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +24,7 @@ import zstandard as zstd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.common import stored
 from eventide.session import ship_package
 from eventide.sources.tables import read_table
 
@@ -46,6 +46,8 @@ UNMATCHED = bytes(range(1, 9))
 # A window's distance: the bytes saved, in twentieths of its length.
 LEVELS = 20
 CACHED_WINDOWS = 500_000
+ARROW_KINDS = {"int": pa.int32(), "double": pa.float64(), "array<binary>": pa.list_(pa.binary()),
+               "array<struct<window:binary,saved:int>>": pa.list_(pa.struct({"window": pa.binary(), "saved": pa.int32()}))}
 
 _WORD_BYTES = bytes(i if 48 <= i < 58 or 97 <= i < 123 or i >= 128 else 32 for i in range(256))
 
@@ -86,25 +88,17 @@ def _compressor(pieces: list[bytes]) -> zstd.ZstdCompressor:
     return zstd.ZstdCompressor(dict_data=trained, compression_params=options)
 
 
-def distinctive_pieces(own: list[set[bytes]], other: list[set[bytes]], limit: int = PIECES) -> list[bytes]:
-    """Word beginnings that cover the texts ``own`` several times over and hardly occur in ``other``."""
-    holders: dict[bytes, list[int]] = {}
-    for n in range(SHORTEST_MATCH, WINDOW + 1):
-        # a beginning is common enough only if the one a byte shorter is
-        level: dict[bytes, list[int]] = defaultdict(list)
-        for i, words in enumerate(own):
-            for piece in {w[:n] for w in words if len(w) >= n and (n == SHORTEST_MATCH or w[:n - 1] in holders)}:
-                level[piece].append(i)
-        holders.update((p, texts) for p, texts in level.items() if len(texts) >= 3)
-    foreign: Counter[bytes] = Counter()
-    for words in other:
-        foreign.update(p for p in {w[:n] for w in words for n in range(SHORTEST_MATCH, len(w) + 1)} if p in holders)
-    ratio = len(other) / max(1, len(own))
-    cover = {p: np.array(texts) for p, texts in holders.items() if foreign[p] <= 0.02 * ratio * len(texts)}
-    need = np.full(len(own), 6)
+def cover_texts(holders: dict[bytes, list[int]], foreign: dict[bytes, float], limit: int = PIECES) -> list[bytes]:
+    """Word beginnings that together cover the texts that hold them several times over.
+
+    ``foreign`` is how many ordinary texts hold each one, for as many ordinary texts as toxic ones.
+    """
+    numbers = {text: i for i, text in enumerate(sorted({t for texts in holders.values() for t in texts}))}
+    cover = {p: np.array([numbers[t] for t in texts]) for p, texts in holders.items()}
+    need = np.full(len(numbers), 6)
 
     def worth(piece: bytes) -> float:
-        return (np.count_nonzero(need[cover[piece]] > 0) - 10 * foreign[piece] / max(ratio, 1e-9)) * (len(piece) - 3)
+        return (np.count_nonzero(need[cover[piece]] > 0) - 10 * foreign[piece]) * (len(piece) - 3)
 
     queue = [(-worth(p), p) for p in cover]
     heapq.heapify(queue)
@@ -122,16 +116,6 @@ def distinctive_pieces(own: list[set[bytes]], other: list[set[bytes]], limit: in
     return chosen
 
 
-def lookalikes(toxic: list[bytes], own: list[set[bytes]], other: list[set[bytes]], limit: int = PIECES) -> list[bytes]:
-    """The windows of ordinary texts ``own`` that a toxic dictionary would shorten most often by mistake."""
-    model = ToxicityModel(toxic, [], [])
-    counts = Counter(w for words in own for w in words)
-    foreign = Counter(w for words in other for w in words if w in counts)
-    ratio = len(own) / max(1, len(other))
-    worth = {w: n * model.distance({w}) for w, n in counts.items() if n >= 3 and 2 * n >= ratio * foreign[w]}
-    return sorted((w for w, n in worth.items() if n), key=lambda w: (-worth[w], w))[:limit]
-
-
 @dataclass
 class ToxicityModel:
     """Pieces of both dictionaries, and the chance of being toxic by strongest distance from 0 on."""
@@ -181,12 +165,6 @@ def _rising(hits: np.ndarray, all_: np.ndarray) -> list[float]:
     return [h / n for h, n, k in blocks for _ in range(k)]
 
 
-def train(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> ToxicityModel:
-    """Both dictionaries, from the windows of texts of each kind; nothing is called toxic before calibration."""
-    pieces = distinctive_pieces(toxic, ordinary)
-    return ToxicityModel(pieces, lookalikes(pieces, ordinary, toxic), [0.0])
-
-
 def calibrate(model: ToxicityModel, levels: np.ndarray) -> ToxicityModel:
     """Read the chances from how many toxic (first row) and ordinary texts have each distance."""
     hits, all_ = levels[0], levels.sum(axis=0)
@@ -195,22 +173,45 @@ def calibrate(model: ToxicityModel, levels: np.ndarray) -> ToxicityModel:
     return model
 
 
-def fit(texts: list[str], toxic: list[bool]) -> ToxicityModel:
-    """Fit on labelled texts in memory: two thirds train the dictionaries, every third text of a kind calibrates."""
-    windows = [text_windows(t.encode()) for t in texts]
-    kinds = [[w for w, t in zip(windows, toxic, strict=True) if t is kind] for kind in (True, False)]
-    model = train(*[[w for i, w in enumerate(kind) if i % 3] for kind in kinds])
-    return calibrate(model, np.array([np.bincount([model.distance(w) for w in kind[::3]], minlength=LEVELS + 1) for kind in kinds]))
+def _per_text(kind: str, of_text: Callable[[bytes | None], object]) -> Callable[..., Column]:
+    @F.arrow_udf(kind)
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.array([of_text(t) for t in texts.cast(pa.binary()).to_pylist()], ARROW_KINDS[kind])
+    return apply
+
+
+def _beginnings(text: bytes | None) -> list[bytes]:
+    return list({w[:n] for w in text_windows(text) for n in range(SHORTEST_MATCH, len(w) + 1)})
+
+
+def toxic_pieces(texts: DataFrame, ratio: float) -> list[bytes]:
+    """Word beginnings that at least three toxic texts hold and hardly any ordinary one; ``ratio`` ordinary texts to a toxic one."""
+    pieces = texts.select("_id", "_toxic", F.explode(_per_text("array<binary>", _beginnings)("_text")).alias("piece"))
+    rare = pieces.groupBy("piece").agg(F.count_if("_toxic").alias("own"), F.count_if(~F.col("_toxic")).alias("foreign")).where(
+        (F.col("own") >= 3) & (F.col("foreign") <= 0.02 * ratio * F.col("own")))
+    found = pieces.where("_toxic").join(rare, "piece").groupBy("piece", "foreign").agg(F.collect_set("_id").alias("texts")).collect()
+    return cover_texts({bytes(r["piece"]): r["texts"] for r in found}, {bytes(r["piece"]): r["foreign"] / ratio for r in found})
+
+
+def lookalikes(texts: DataFrame, toxic: list[bytes], ratio: float, limit: int = PIECES) -> list[bytes]:
+    """The windows of ordinary texts that the toxic dictionary alone would shorten most often by mistake."""
+    model = ToxicityModel(toxic, [], [])
+    shortened = _per_text("array<struct<window:binary,saved:int>>", lambda text: [
+        {"window": w, "saved": model.distance({w})} for w in text_windows(text) if model.distance({w})])
+    counts = texts.select("_toxic", F.inline(shortened("_text"))).groupBy("window", "saved").agg(
+        F.count_if(~F.col("_toxic")).alias("own"), F.count_if("_toxic").alias("foreign"))
+    mistaken = counts.where((F.col("own") >= 3) & (2 * F.col("own") >= ratio * F.col("foreign")))
+    return [bytes(r["window"]) for r in mistaken.orderBy(F.desc(F.col("own") * F.col("saved")), "window").limit(limit).collect()]
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
            label: str = "toxic") -> ToxicityModel:
     """Fit on whole texts of a bounded number of labelled documents, drawn by a hash of the id.
 
-    Two thirds train the dictionaries, the others calibrate. The driver gets each window once, with the
-    documents that hold it, and counts of distances. Null and empty texts have no windows, repeated rows
-    count once in training, labels other than 0 and 1 and labels of unknown documents are not used, and
-    without toxic texts, as in an empty table, nothing is ever called toxic.
+    Two thirds train the dictionaries, the others calibrate. Texts are taken apart on the executors; the
+    driver gets the few pieces that may enter a dictionary. Null and empty texts have no windows, repeated
+    rows count as often as they occur, labels other than 0 and 1 and labels of unknown documents are not
+    used, and without toxic texts, as in an empty table, nothing is ever called toxic.
     """
     rows = labels.select(F.col(doc_id).alias("_id"), (F.col(label) == 1).alias("_toxic")).where(F.col(label).isin(0, 1))
     sizes = {r["_toxic"]: r["count"] for r in rows.groupBy("_toxic").count().collect()}
@@ -218,29 +219,15 @@ def fit_on(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     sample = (rows.where("_toxic").orderBy(order, "_id").limit(TOXIC_SAMPLE)
               .unionByName(rows.where("not _toxic").orderBy(order, "_id").limit(ORDINARY_SAMPLE)))
     # the sample's bound above makes it small enough to broadcast
-    found = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(sample), "_id")
+    found = stored(docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(sample), "_id"), "labelled-texts")
     calibrates = F.pmod(F.xxhash64("_id", F.lit(12)), F.lit(3)) == 0
+    training = found.where(~calibrates)
+    drawn = {r["_toxic"]: r["count"] for r in training.groupBy("_toxic").count().collect()}
+    ratio = max(1, drawn.get(False, 0)) / max(1, drawn.get(True, 0))
+    pieces = toxic_pieces(training, ratio)
+    model = ToxicityModel(pieces, lookalikes(training, pieces, ratio), [0.0])
 
-    @F.arrow_udf("array<binary>")
-    def windows(texts: pa.Array) -> pa.Array:
-        return pa.array([list(text_windows(t)) for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.binary()))
-
-    held = (found.where(~calibrates).select("_id", "_toxic", F.explode(windows("_text")).alias("window"))
-            .groupBy("window").agg(F.collect_set(F.struct("_toxic", "_id")).alias("texts")))
-    # a beginning in fewer than three texts is never learned
-    held = held.withColumn("start", F.substring("window", 1, SHORTEST_MATCH))
-    common = held.groupBy("start").agg(F.sum(F.size("texts")).alias("n")).where("n >= 3")
-    texts: dict[bool, dict[int, set[bytes]]] = {True: defaultdict(set), False: defaultdict(set)}
-    for row in sorted(held.join(common, "start", "left_semi").select("window", "texts").collect()):
-        window = bytes(row["window"])
-        for kind, number in row["texts"]:
-            texts[kind][number].add(window)
-    model = train(*[[kind[number] for number in sorted(kind)] for kind in texts.values()])
-
-    @F.arrow_udf("int")
-    def distance(texts: pa.Array) -> pa.Array:
-        return pa.array([model.distance(text_windows(t)) for t in texts.cast(pa.binary()).to_pylist()], pa.int32())
-
+    distance = _per_text("int", lambda text: model.distance(text_windows(text)))
     levels = np.zeros((2, LEVELS + 1))
     for row in found.where(calibrates).groupBy("_toxic", distance("_text").alias("level")).count().collect():
         levels[0 if row["_toxic"] else 1, row["level"]] = row["count"]
@@ -252,10 +239,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """The chance, 0 to 1, that each text is toxic; null and empty texts score as texts without a toxic word."""
-    @F.arrow_udf("double")
-    def scores(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(t) for t in texts.cast(pa.binary()).to_pylist()], pa.float64())
-    return scores(text)
+    return _per_text("double", model.score)(text)
 
 
 def _held_out() -> Column:

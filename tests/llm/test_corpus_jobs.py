@@ -228,7 +228,12 @@ def test_toxicity_on_documents_held_out(spark, base):
     assert right >= 0.9 * len(held_out)
 
 
-def test_toxic_words_inside_text_without_spaces():
+def fitted(spark, texts, toxic):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return toxicity.fit_on(docs, spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id long, toxic int"))
+
+
+def test_toxic_words_inside_text_without_spaces(spark):
     rng = random.Random(4)
 
     def sentence(insult):
@@ -237,7 +242,7 @@ def test_toxic_words_inside_text_without_spaces():
         return a + insult + b
 
     texts = [(sentence("愚蠢混蛋" if i % 3 == 0 else ""), i % 3 == 0) for i in range(240)]
-    model = toxicity.fit([t for t, _ in texts[:180]], [toxic for _, toxic in texts[:180]])
+    model = fitted(spark, [t for t, _ in texts[:180]], [toxic for _, toxic in texts[:180]])
     assert all((model.score(t.encode()) >= 0.5) == toxic for t, toxic in texts[180:])
     long = "donaudampfschifffahrtsgesellschaft".encode()
     assert all(any(long[i:i + 6] in w for w in toxicity.windows_of([long])) for i in range(8, len(long) - 5))
@@ -332,12 +337,12 @@ def test_a_common_paragraph_is_linked_to_the_conversation_at_hand(spark):
         spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert got == {1: None, 2: None, 3: 2, 4: 3, 5: None, 6: None, 7: 5, 8: 3, 9: None, 10: None, 11: None, 12: 9}
 
-def test_short_insults_are_found_and_their_lookalikes_are_not():
+def test_short_insults_are_found_and_their_lookalikes_are_not(spark):
     rng = random.Random(6)
     plain = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 9))) for _ in range(300)] + ["idiotikon", "boron"]
     insults = ["idiot", "moron", "scum"]  # made up, like the texts around them
     texts = [" ".join(rng.choices(plain, k=30) + ([rng.choice(insults)] if i % 4 == 0 else [])) for i in range(400)]
-    model = toxicity.fit(texts, [i % 4 == 0 for i in range(400)])
+    model = fitted(spark, texts, [i % 4 == 0 for i in range(400)])
     assert all(model.score(f"a {word}, b".encode()) >= 0.5 for word in insults)
     assert all(model.score(word.encode()) < 0.5 for word in plain)
     assert model.score(None) == model.score(b"") < 0.5
