@@ -131,10 +131,12 @@ def running(df: DataFrame, keys: list[str], order_cols: list[str], aggs: list[Ru
     # The keys travel as one struct: never null itself, with null fields equal,
     # so the carry-in join is a plain equi-join on the same (key, bucket)
     # columns the in-bucket window is partitioned by, and needs no new shuffle
-    # of the large side when it is not broadcast.
-    if keys:
-        b = b.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
-    part = [KEY, BKT] if keys else [BKT]
+    # of the large side when it is not broadcast. Keys that are never null serve
+    # as they are, so the shuffle does not carry them twice.
+    ids = keys
+    if any(df.schema[k].nullable for k in keys):
+        b, ids = b.withColumn(KEY, F.struct(*[F.col(k) for k in keys])), [KEY]
+    part = [*ids, BKT]
     frame_end = -1 if exclusive else Window.currentRow
     w_in = (Window.partitionBy(*part).orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, frame_end))
@@ -142,23 +144,21 @@ def running(df: DataFrame, keys: list[str], order_cols: list[str], aggs: list[Ru
     for a in aggs:
         inside = inside.withColumn(f"_in_{a.name}", _agg(a.kind, a.expr).over(w_in))
     totals = b.groupBy(*part).agg(*[_agg(a.kind, a.expr).alias(f"_tot_{a.name}") for a in aggs])
-    w_carry = (Window.partitionBy(KEY).orderBy(BKT) if keys else Window.orderBy(BKT)
+    w_carry = (Window.partitionBy(*ids).orderBy(BKT) if keys else Window.orderBy(BKT)
                ).rowsBetween(Window.unboundedPreceding, -1)
     merge_kind = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
-    carry = totals.select(*([F.col(KEY).alias("_ck")] if keys else []), F.col(BKT).alias("_cb"),
+    carry = totals.select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(ids)], F.col(BKT).alias("_cb"),
                           *[_agg(merge_kind[a.kind], F.col(f"_tot_{a.name}")).over(w_carry)
                             .alias(f"_c_{a.name}") for a in aggs])
     if not keys:
         carry = F.broadcast(carry)
-    cond = inside[BKT] == carry["_cb"]
-    if keys:
-        cond = (inside[KEY] == carry["_ck"]) & cond
+    cond = reduce(lambda x, y: x & y, [inside[k] == carry[f"_ck{i}"] for i, k in enumerate(ids)] + [inside[BKT] == carry["_cb"]])
     joined = inside.join(carry, cond, "inner")
     out = joined
     for a in aggs:
         out = out.withColumn(a.name, _combine(a.kind, F.col(f"_in_{a.name}"), F.col(f"_c_{a.name}")))
     drop = [f"_in_{a.name}" for a in aggs] + [f"_c_{a.name}" for a in aggs]
-    return out.drop(*drop, "_cb", "_ck", KEY, BKT)
+    return out.drop(*drop, *[f"_ck{i}" for i in range(len(ids))], "_cb", KEY, BKT)
 
 
 def previous(df: DataFrame, keys: list[str], order_cols: list[str], values: list[str],

@@ -72,6 +72,13 @@ def test_running_with_bounds_from_another_table_is_exact(spark):
     assert got == _brute_running(rows, False)
 
 
+def test_running_moves_a_key_that_is_never_null_once(spark):
+    rows = spark.range(40).selectExpr("id", "concat('word ', id % 3) AS word")
+    out = scan.running(rows, ["word"], ["id"], [Running("cnt", "count", F.lit(1))])
+    assert all(r["cnt"] == r["id"] // 3 + 1 for r in out.collect())
+    assert "struct(word" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_running_without_key_spans_all_rows(spark):
     rows = _scan_rows()
     df = spark.createDataFrame(rows, "k STRING, t BIGINT, seq BIGINT, v BIGINT")
