@@ -39,7 +39,8 @@ BLOCK_TOKENS = 1 << 20
 LOW = np.uint64(1 << 31)  # coder states stay in [LOW, LOW << 32)
 HEADER = struct.Struct("<4sIIIII")  # magic, documents, tokens, coders, words, crc32 of all that follows
 CACHED_WORDS = 700_000  # some 200 MB in each worker
-TOGETHER_BYTES = 4 << 20
+TOGETHER_BYTES = 1 << 20
+LEARNED_TOGETHER = 10_000  # the tokenizer takes some hundred times a piece's size while it encodes
 # Characters that never join a letter before them in one token.
 PUNCTUATION = b".,:;!?#$%&*|"
 
@@ -78,7 +79,7 @@ class WordTokenizer:
         self.known.update((p, ids[a:b]) for p, a, b in zip(plain, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
-        """Packed ids of every text, the end id last; a few megabytes of text at a time. See :func:`unpack`."""
+        """Packed ids of every text, the end id last; a megabyte of text at a time. See :func:`unpack`."""
         part, size = [], 0
         for text in texts:
             part.append(text)
@@ -103,8 +104,9 @@ class WordTokenizer:
             else:
                 parts[word] = (low,)
         pieces = {p for own in parts.values() for p in own}.difference(self.known)
-        if pieces:
-            self._learn(list(pieces))
+        new = list(pieces)
+        for i in range(0, len(new), LEARNED_TOGETHER):
+            self._learn(new[i:i + LEARNED_TOGETHER])
         known = self.known
         known.update([(w, known[own[0]] if len(own) == 1 else known[own[0]] + known[own[1]]) for w, own in parts.items()])
         out = [b"".join([self.mark, *map(known.__getitem__, own), self.end]) for own in split]

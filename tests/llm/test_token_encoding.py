@@ -45,3 +45,13 @@ def test_random_texts_get_the_ids_of_the_library():
     plain = Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)
     for text, ids, packed in zip(texts, plain, token_files.WordTokenizer(PATH, 2).encode([t.encode() for t in texts]), strict=True):
         assert token_files.unpack(packed).tolist() == ids.ids + [2], text
+
+
+def test_new_words_are_encoded_in_small_groups(monkeypatch):
+    words = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), token_files.END_ID)
+    plain, sizes = words._learn, []
+    monkeypatch.setattr(words, "_learn", lambda pieces: sizes.append(len(pieces)) or plain(pieces))
+    text = " ".join(f"w{i}" for i in range(25_000))
+    ids = token_files.unpack(next(words.encode([text.encode()]))).tolist()
+    assert ids == [*words.tokenizer.encode(text, add_special_tokens=False).ids, token_files.END_ID]
+    assert len(sizes) == 3 and max(sizes) <= 10_000
