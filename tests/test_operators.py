@@ -73,9 +73,9 @@ def test_running_with_bounds_from_another_table_is_exact(spark):
 
 
 def test_running_moves_a_key_that_is_never_null_once(spark):
-    rows = spark.range(40).selectExpr("id", "concat('word ', id % 3) AS word")
+    rows = spark.range(40).selectExpr("id", "concat('word ', id & 1) AS word")
     out = scan.running(rows, ["word"], ["id"], [Running("cnt", "count", F.lit(1))])
-    assert all(r["cnt"] == r["id"] // 3 + 1 for r in out.collect())
+    assert all(r["cnt"] == r["id"] // 2 + 1 for r in out.collect())
     assert "struct(word" not in out._jdf.queryExecution().executedPlan().toString()
 
 
