@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.streaming.slices import ROWS_PER_FILE, stage_slices
+
 SLICE = "slice"
 
 
@@ -33,9 +35,15 @@ def cut_slices(table: DataFrame, n_slices: int) -> DataFrame:
     return numbered.withColumn(SLICE, F.floor(F.col("_pos") * n_slices / total)).drop("_pos")
 
 
+def store_slices(sliced: DataFrame, n_slices: int, folder: str) -> DataFrame:
+    """Store a :func:`cut_slices` result once, so that taking a slice reads that slice alone."""
+    stage_slices(sliced.repartitionByRange(n_slices, SLICE), folder)
+    return sliced.sparkSession.read.schema(sliced.schema).parquet(folder)
+
+
 def append_slice(sliced: DataFrame, k: int, folder: str) -> None:
     """Append slice ``k`` of a :func:`cut_slices` result to the staging folder."""
-    sliced.where(F.col(SLICE) == k).drop(SLICE).write.mode("append").parquet(folder)
+    sliced.where(F.col(SLICE) == k).drop(SLICE).write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
 
 
 def read_staged(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

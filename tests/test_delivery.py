@@ -12,7 +12,7 @@ from eventide.plans import cells, delivery, lateness, profiles, shop
 from eventide.session import scratch_path
 from eventide.sinks import external, files, jdbc
 from eventide.sources.tables import SCHEMAS, table_path
-from eventide.streaming import replay
+from eventide.streaming import replay, slices
 
 START = dt.datetime(2025, 6, 2)
 
@@ -131,3 +131,14 @@ def test_batch_that_fails_twice_is_stored_once(spark, monkeypatch):
         jdbc.append_batch(rows, target, 0)
     jdbc.append_batch(rows.limit(1), target, 1)
     assert Counter(r["k"] for r in jdbc.read_in_parts(spark, target).collect()).total() == 51 and not failures
+
+
+def test_hot_items_stream_takes_a_larger_log_in_more_slices(spark, scratch, monkeypatch):
+    rows = [(i, i % 3, 5, "pv", 1_717_322_400 + i * 60) for i in range(120)]
+    _store(spark, scratch, "user_behavior", rows, 2)
+    monkeypatch.setattr(slices, "ROWS_PER_SLICE", 20)
+    taken, append = [], delivery.append_slice
+    monkeypatch.setattr(delivery, "append_slice", lambda sliced, k, folder: (taken.append(k), append(sliced, k, folder)))
+    want = sorted(map(tuple, shop.hot_items(spark, scratch).collect()))
+    assert sorted(map(tuple, delivery.hot_items_stream(spark, scratch, delay_s=86400).collect())) == want
+    assert taken == list(range(6))
