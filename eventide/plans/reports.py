@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import ms_to_ts
 from eventide.operators.scan import Running, running
+from eventide.operators.transforms import union_all
 from eventide.operators.windows import session_agg
 from eventide.sources.ingest import parse_access_log
 from eventide.sources.tables import read_table
@@ -19,17 +20,21 @@ def shop_report(spark: SparkSession, base: str) -> DataFrame:
     """Actions and distinct shoppers per day and category, with totals per day, per category and overall.
 
     Actions are first summed per day, category and shopper, so the totals are made from those sums and a
-    shopper of a level is one row of it: no task holds all shoppers of a busy category.
+    shopper of a level is one row of it: no task holds all shoppers of a busy category. Each level is summed
+    by tasks of its own.
     """
     log = read_table(spark, base, "user_behavior").where(F.col("behavior").isin(*COUNTED.values()))
     sums = [F.sum(c).alias(c) for c in COUNTED]
     one = log.groupBy(F.to_date(F.timestamp_seconds("ts")).alias("day"), "category_id", "user_id").agg(
         *[F.count_if(F.col("behavior") == b).alias(c) for c, b in COUNTED.items()])
-    level = F.explode(F.array(*[F.struct(F.lit(name).alias("level"), *[
-        (F.col(c) if c in kept else F.lit(None)).cast(kind).alias(c) for c, kind in (("day", "date"), ("category_id", "long"))])
-        for name, kept in LEVELS.items()]))
-    shoppers = one.select(level.alias("_l"), "user_id", *COUNTED).groupBy("_l", "user_id").agg(*sums)
-    return shoppers.groupBy("_l").agg(*sums, F.count("user_id").alias("shoppers")).select("_l.*", *COUNTED, "shoppers")
+    levels = []
+    for name, kept in LEVELS.items():
+        shoppers = one if name == "day_category" else one.groupBy(*kept, "user_id").agg(*sums)
+        total = shoppers.groupBy(*kept).agg(*sums, F.count("user_id").alias("shoppers")).where("views IS NOT NULL")
+        levels.append(total.select(F.lit(name).alias("level"), *[
+            (F.col(c) if c in kept else F.lit(None)).cast(kind).alias(c) for c, kind in (("day", "date"), ("category_id", "long"))],
+            *COUNTED, "shoppers"))
+    return union_all(levels)
 
 
 SHOP_REPORT_SQL = """
