@@ -78,11 +78,12 @@ def tumble_agg(df: DataFrame, ts_ms, size, keys: list[str], aggs: list[Agg],
 
 
 def hop_agg(df: DataFrame, ts_ms, size, slide, keys: list[str], aggs: list[Agg],
-            offset=0, unit: str = "ms") -> DataFrame:
+            offset=0, unit: str = "ms", tasks: int | None = None) -> DataFrame:
     """Aggregate per key and sliding window of ``size`` every ``slide``.
 
     Windows start at ``offset + k * slide``; the offset is reduced modulo the
-    slide. Rows are first aggregated per pane of ``gcd(size, slide)``.
+    slide. Rows are first aggregated per pane of ``gcd(size, slide)``. The windows
+    are shared out over ``tasks`` tasks, or as many as Spark chooses.
     """
     mul = 1000 if unit == "us" else 1
     size_ms, slide_ms = parse_duration_ms(size) * mul, parse_duration_ms(slide) * mul
@@ -90,9 +91,11 @@ def hop_agg(df: DataFrame, ts_ms, size, slide, keys: list[str], aggs: list[Agg],
     pane = math.gcd(size_ms, slide_ms)
     panes = (df.withColumn("_ps", floor_to(col_(ts_ms), pane, off))
                .groupBy(*keys, "_ps").agg(*[a.partial() for a in aggs]))
-    return _with_bounds(_expand_panes(panes, pane, size_ms, slide_ms, off)
-                        .groupBy(*keys, "_ws").agg(*[a.merge() for a in aggs]),
-                        "_ws", size_ms, unit)
+    expanded = _expand_panes(panes, pane, size_ms, slide_ms, off)
+    if tasks:
+        # a window gets one row per pane and key, so there is nothing to combine before the shuffle
+        expanded = expanded.repartition(tasks, *keys, "_ws")
+    return _with_bounds(expanded.groupBy(*keys, "_ws").agg(*[a.merge() for a in aggs]), "_ws", size_ms, unit)
 
 
 def _expand_panes(panes: DataFrame, pane: int, size_ms: int, slide_ms: int, off: int) -> DataFrame:

@@ -9,9 +9,9 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from eventide.functions import udfs
-from eventide.operators import scan
+from eventide.operators import scan, windows
 from eventide.operators.scan import Running
-from eventide.plans import reports
+from eventide.plans import reports, shop
 from eventide.sources import ingest
 
 
@@ -354,3 +354,12 @@ def test_sessions_match_python_with_hot_key(spark):
 def test_shop_report_sums_each_level_without_copies_of_its_rows(spark, data_root):
     plan = reports.shop_report(spark, f"{data_root}/odd")._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan and "Generate" not in plan
+
+
+def test_hot_items_shares_a_larger_log_out_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shop, "COUNTS_PER_TASK", 120)
+    counts, hop_agg = [], windows.hop_agg
+    monkeypatch.setattr(windows, "hop_agg", lambda *a, **k: counts.append(hop_agg(*a, **k)) or counts[-1])
+    log = spark.range(400).selectExpr("id AS user_id", "id % 7 AS item_id", "1L AS category_id", "'pv' AS behavior", "id * 60 AS ts")
+    assert shop.hot_items_from(log).where("rank = 1").count() == counts[0].select("window_start").distinct().count()
+    assert counts[0].rdd.getNumPartitions() == 40
