@@ -65,18 +65,18 @@ class WordTokenizer:
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         """Encode new pieces as one text and cut the ids at the pieces' borders."""
-        marked = [p for p in pieces if b"<|" in p]  # may hold a special token, which is found case by case
-        plain = [p for p in pieces if b"<|" not in p]
-        for p in marked:
-            self.known[p] = self._pack(self.tokenizer.encode(p.decode(), add_special_tokens=False).ids)
-        texts = [p.decode() for p in plain]
-        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        # pieces that may hold a special token, which is found case by case
+        learned = {p: self._pack(self.tokenizer.encode(p.decode(), add_special_tokens=False).ids) for p in pieces if b"<|" in p}
+        plain = [p for p in pieces if p not in learned] if learned else pieces
+        text = b" ".join(plain).decode()
+        found = self.tokenizer.encode(text, add_special_tokens=False)
         ids = self._pack(found.ids)
-        starts = np.cumsum([0] + [len(t) + 1 for t in texts])
-        cuts = self.width * np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), starts)
-        self.known.update((p, ids[a:b]) for p, a, b in zip(plain, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+        starts = np.cumsum([0] + [len(p) + 1 for p in (plain if text.isascii() else text.split(" "))])
+        cuts = (self.width * np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), starts)).tolist()
+        learned.update(zip(plain, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+        return learned
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """Packed ids of every text, the end id last; a megabyte of text at a time. See :func:`unpack`."""
@@ -92,28 +92,38 @@ class WordTokenizer:
     def _encode(self, texts: list[bytes | None]) -> list[bytes]:
         # special tokens are found in the text as written, so texts that may hold one keep their case
         split = [(text if b"<|" in text else text.lower()).split() if text else [] for text in texts]
-        words = set().union(*split).difference(self.known)
-        parts, before = {}, len(self.known)
+        known = self.known
+        found = [list(map(known.get, own)) for own in split]
+        gaps = [(own, ids, [i for i, packed in enumerate(ids) if packed is None])
+                for own, ids in zip(split, found, strict=True) if None in ids]
+        fresh = self._new_words({own[i] for own, _, places in gaps for i in places})
+        for own, ids, places in gaps:
+            for i in places:
+                ids[i] = fresh[own[i]]
+        if len(known) <= CACHED_WORDS:  # once full, the early, frequent words stay
+            known.update(fresh)
+        return [b"".join([self.mark, *ids, self.end]) for ids in found]
+
+    def _new_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Packed ids of words not yet known, and of the pieces they are made of."""
+        whole, parts = {}, {}
         for word in words:
-            low = word.lower()
+            low = word if b"<|" in word else word.lower()
             core = low.rstrip(PUNCTUATION)
-            if b"<|" in word:
-                parts[word] = (word,)
-            elif core != low and core and (core[-1:].isalpha() or core[-1] > 127 and core.decode().lower()[-1].isalpha()):
+            if b"<|" not in word and core != low and core and (
+                    core[-1:].isalpha() or core[-1] > 127 and core.decode().lower()[-1].isalpha()):
                 parts[word] = (core, low[len(core):])
             else:
-                parts[word] = (low,)
-        pieces = {p for own in parts.values() for p in own}.difference(self.known)
-        new = list(pieces)
+                whole[word] = low
+        known, fresh = self.known, {}
+        new = list({*whole.values(), *(p for own in parts.values() for p in own)}.difference(known))
         for i in range(0, len(new), LEARNED_TOGETHER):
-            self._learn(new[i:i + LEARNED_TOGETHER])
-        known = self.known
-        known.update([(w, known[own[0]] if len(own) == 1 else known[own[0]] + known[own[1]]) for w, own in parts.items()])
-        out = [b"".join([self.mark, *map(known.__getitem__, own), self.end]) for own in split]
-        if before > CACHED_WORDS:  # full: the early, frequent words stay and the new ones go again
-            for word in words | pieces:
-                known.pop(word, None)
-        return out
+            fresh.update(self._learn(new[i:i + LEARNED_TOGETHER]))
+        for word, low in whole.items():
+            fresh[word] = fresh[low] if low in fresh else known[low]
+        for word, (core, rest) in parts.items():
+            fresh[word] = (fresh[core] if core in fresh else known[core]) + (fresh[rest] if rest in fresh else known[rest])
+        return fresh
 
 
 @lru_cache(maxsize=1)

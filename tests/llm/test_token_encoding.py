@@ -1,6 +1,7 @@
 """Token ids and their coding, without Spark."""
 
 import os
+from types import MappingProxyType
 import random
 
 import numpy as np
@@ -55,3 +56,13 @@ def test_new_words_are_encoded_in_small_groups(monkeypatch):
     ids = token_files.unpack(next(words.encode([text.encode()]))).tolist()
     assert ids == [*words.tokenizer.encode(text, add_special_tokens=False).ids, token_files.END_ID]
     assert len(sizes) == 3 and max(sizes) <= 10_000
+
+
+def test_a_full_cache_is_only_read(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 2)
+    words = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER), token_files.END_ID)
+    list(words.encode([b"one two three four"]))
+    words.known = MappingProxyType(words.known)
+    text = "One, five. \u200b \x01 one SIX!? <|x y"
+    packed, = words.encode([text.encode()])
+    assert token_files.unpack(packed).tolist() == [*words.tokenizer.encode(text, add_special_tokens=False).ids, token_files.END_ID]
