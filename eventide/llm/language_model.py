@@ -15,6 +15,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +84,7 @@ class Vocabulary:
 
     def lookup(self, words: list[bytes]) -> np.ndarray:
         """Place of each word by falling count; -1 for words beyond the table."""
-        return np.fromiter((self.place.get(w, -1) for w in words), np.int64, len(words))
+        return np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
 
     def tokens(self, places: np.ndarray) -> np.ndarray:
         """The model's tokens, end included."""

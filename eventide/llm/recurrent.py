@@ -20,15 +20,24 @@ HIDDEN, CLASS_SIZE, LANES, WINDOW = 16, 64, 256, 32
 LEAST_WINDOWS = 128  # a model that has seen fewer reads its texts again
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(0.5 * x))
-
-
 def _log_softmax(x: np.ndarray) -> np.ndarray:
     x = x - x.max(axis=1, keepdims=True)
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def _chosen(x: np.ndarray, at: np.ndarray, slopes: bool) -> np.ndarray:
+    """Log softmax of row ``at[i]`` in each column i of ``x``; with ``slopes``, ``x`` then holds the slopes of its negative."""
+    columns = np.arange(x.shape[1])
+    x -= x.max(axis=0, initial=-np.inf)
+    own = x[at, columns]
+    np.exp(x, out=x)
+    total = x.sum(axis=0)
+    if slopes:
+        x /= total
+        x[at, columns] -= 1
+    return own - np.log(total)
+
+
 class GatedModel:
     """Weights and the passes over them. ``counts`` are the frequencies of the tokens, rare and end last."""
 
@@ -68,42 +77,60 @@ class GatedModel:
         special = tokens - (self.tokens - 2)
         return np.where(special >= 0, len(self.words) + special, tokens // CLASS_SIZE)
 
-    def _read(self, state: np.ndarray, before: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    def _read(self, state: np.ndarray, before: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """States after each step of a window, and what the backward pass needs."""
-        states, trace = np.empty((*before.shape, HIDDEN), np.float32), []
-        for t in range(len(before)):
-            state = state * keep[t][:, None]
-            given, own = self.inputs[before[t]], state @ self.gates
-            zr = _sigmoid(given[:, :2 * HIDDEN] + own[:, :2 * HIDDEN])
-            z, r = zr[:, :HIDDEN], zr[:, HIDDEN:]
-            new = np.tanh(given[:, 2 * HIDDEN:] + r * own[:, 2 * HIDDEN:])
-            trace.append((state, z, r, new, own[:, 2 * HIDDEN:]))
-            state = new + z * (state - new)
-            states[t] = state
-        return states, trace
+        steps, lanes, both = *before.shape, 2 * HIDDEN
+        given, gates = self.inputs[before], self.gates.copy()
+        # the logistic function of x is 0.5 + 0.5 * tanh(0.5 * x)
+        given[..., :both] *= 0.5
+        gates[:, :both] *= 0.5
+        own, zr = np.empty((steps, lanes, 3 * HIDDEN), np.float32), np.empty((steps, lanes, both), np.float32)
+        states, news = (np.empty((steps, lanes, HIDDEN), np.float32) for _ in range(2))
+        first, goes_on = state, keep.all(axis=1).tolist()
+        for t in range(steps):
+            old, o, g, new = state if goes_on[t] else state * keep[t][:, None], own[t], zr[t], news[t]
+            np.matmul(old, gates, out=o)
+            np.add(given[t, :, :both], o[:, :both], out=g)
+            np.tanh(g, out=g)
+            g *= 0.5
+            g += 0.5
+            np.multiply(g[:, HIDDEN:], o[:, both:], out=new)
+            new += given[t, :, both:]
+            np.tanh(new, out=new)
+            state = np.subtract(old, new, out=states[t])
+            state *= g[:, :HIDDEN]
+            state += new
+        olds = np.concatenate([first[None], states[:-1]]) * keep[..., None]
+        return states, (olds, zr[..., :HIDDEN], zr[..., HIDDEN:], news, own[..., both:])
 
     def _predict(self, states: np.ndarray, tokens: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log chance of each token given its state; with ``grads``, also the slope by state."""
-        cls, rows = self._class_of(tokens), np.arange(len(tokens))
-        logs = _log_softmax(states @ self.classes + self.class_bias)
-        found, slope = logs[rows, cls], None
+        cls = self._class_of(tokens)
+        order = np.argsort(cls.astype(np.uint16), kind="stable")
+        cls = cls[order]
+        borders = np.searchsorted(cls, np.arange(len(self.words) + 1)).tolist()
+        # one column per token, those of a class side by side; the row of ones brings in the biases
+        columns = np.ones((HIDDEN + 1, len(tokens)), np.float32)
+        columns[:HIDDEN] = states[order].T
+        outer = np.vstack([self.classes, self.class_bias]).T @ columns
+        weights = np.concatenate([self.words, self.word_bias[:, None]], axis=1)
+        inner = np.empty((CLASS_SIZE, borders[-1]), np.float32)
+        used = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(borders[:-1], borders[1:], strict=True)) if a < b]
+        for c, own in used:
+            np.matmul(weights[c].T, columns[:, own], out=inner[:, own])
+        logs = _chosen(outer, cls, grads is not None)
+        logs[:borders[-1]] += _chosen(inner, tokens[order[:borders[-1]]] % CLASS_SIZE, grads is not None)
+        found, slope = np.empty_like(logs), None
+        found[order] = logs
         if grads is not None:
-            d = np.exp(logs)
-            d[rows, cls] -= 1
-            grads["classes"] += states.T @ d
-            slope = d @ self.classes.T
-        order = np.argsort(cls, kind="stable")
-        borders = np.searchsorted(cls[order], np.arange(len(self.words) + 1))
-        for c in np.flatnonzero(np.diff(borders)):
-            own = order[borders[c]:borders[c + 1]]
-            inner = _log_softmax(states[own] @ self.words[c] + self.word_bias[c])
-            at = np.arange(len(own)), tokens[own] % CLASS_SIZE
-            found[own] += inner[at]
-            if grads is not None:
-                d = np.exp(inner)
-                d[at] -= 1
-                grads["words"][c] += states[own].T @ d
-                slope[own] += d @ self.words[c].T
+            grads["classes"] = columns[:HIDDEN] @ outer.T
+            grads["words"] = np.zeros_like(self.words)
+            down = self.classes @ outer
+            for c, own in used:
+                np.matmul(columns[:HIDDEN, own], inner[:, own].T, out=grads["words"][c])
+                down[:, own] += self.words[c] @ inner[:, own]
+            slope = np.empty_like(states)
+            slope[order] = down.T
         return found, slope
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -130,26 +157,50 @@ class GatedModel:
         # a text longer than a lane's fair share goes on in other lanes, so that it never fills whole windows alone
         for before, tokens, keep, text, state in _windows(texts, lanes, max(WINDOW, -(-sum(map(len, texts)) // lanes))):
             self.windows += 1
-            grads = {n: np.zeros_like(getattr(self, n)) for n in self.TRAINED}
-            states, trace = self._read(state[0], before, keep)
+            grads: dict[str, np.ndarray] = {}
+            states, (old, z, r, new, own) = self._read(state[0], before, keep)
             state[0] = states[-1]
             real = text >= 0
             slope = np.zeros_like(states)
             _, slope[real] = self._predict(states[real], tokens[real], grads)
-            back = np.zeros_like(state[0])
+            # each slope of a step is the slope of its state times a factor known beforehand; the last one leads past the gates
+            by_new = (1 - z) * (1 - new * new)
+            factors = np.empty((*z.shape[:2], 4, HIDDEN), np.float32)
+            np.multiply((old - new) * z, 1 - z, out=factors[:, :, 0])
+            np.multiply(by_new, r, out=factors[:, :, 2])
+            np.multiply(factors[:, :, 2] * own, 1 - r, out=factors[:, :, 1])
+            factors[:, :, 3] = z
+            slopes, back = np.empty_like(factors), np.zeros_like(state[0])
+            flat, up = slopes.reshape(len(slopes), -1, 4 * HIDDEN), np.concatenate([self.gates.T, np.eye(HIDDEN, dtype=np.float32)])
+            goes_on = keep.all(axis=1).tolist()
             for t in range(len(before) - 1, -1, -1):
-                old, z, r, new, own = trace[t]
-                d = slope[t] + back
-                d_new = d * (1 - z) * (1 - new * new)
-                d_z, d_r = d * (old - new) * z * (1 - z), d_new * own * r * (1 - r)
-                d_own = np.concatenate([d_z, d_r, d_new * r], axis=1)
-                grads["gates"] += old.T @ d_own
-                np.add.at(grads["inputs"], before[t], np.concatenate([d_z, d_r, d_new], axis=1))
-                back = (d * z + d_own @ self.gates.T) * keep[t][:, None]
+                d = slope[t]
+                d += back
+                np.multiply(d[:, None], factors[t], out=slopes[t])
+                np.matmul(flat[t], up, out=back)
+                if not goes_on[t]:
+                    back *= keep[t][:, None]
+            grads["gates"] = old.reshape(-1, HIDDEN).T @ slopes.reshape(-1, 4 * HIDDEN)[:, :3 * HIDDEN]
+            np.multiply(slope, by_new, out=slopes[:, :, 2])
+            # tokens that the window lacks have no slope, so their rows stay as they are
+            read, grads["inputs"] = _sum_by_token(before.ravel(), slopes.reshape(-1, 4 * HIDDEN)[:, :3 * HIDDEN])
             for n, g in grads.items():
-                g /= real.size / 8
-                past[n] += g * g
-                setattr(self, n, getattr(self, n) - rate * g / np.sqrt(past[n]))
+                rows = read if n == "inputs" else ...
+                g /= np.float32(real.size / 8)
+                total = past[n][rows]
+                total += g * g
+                g *= np.float32(rate)
+                g /= np.sqrt(total)
+                getattr(self, n)[rows] -= g
+                past[n][rows] = total
+
+
+def _sum_by_token(tokens: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, and the sum of the rows of each."""
+    distinct, place = np.unique(tokens, return_inverse=True)
+    width = slopes.shape[1]
+    cells = (place[:, None] * width + np.arange(width)).ravel()
+    return distinct, np.bincount(cells, slopes.ravel()).reshape(-1, width).astype(np.float32)
 
 
 def _windows(texts: list[np.ndarray], lanes: int, longest: int | None = None):
