@@ -363,3 +363,15 @@ def test_hot_items_shares_a_larger_log_out_over_more_tasks(spark, monkeypatch):
     log = spark.range(400).selectExpr("id AS user_id", "id % 7 AS item_id", "1L AS category_id", "'pv' AS behavior", "id * 60 AS ts")
     assert shop.hot_items_from(log).where("rank = 1").count() == counts[0].select("window_start").distinct().count()
     assert counts[0].rdd.getNumPartitions() == 40
+
+
+def test_an_output_part_is_a_folder_that_many_tasks_fill(spark, scratch):
+    from eventide.sources.tables import SCHEMAS
+    rows = [(user, i, None, "pv", i) for i, user in enumerate([4] * 40 + [-3, 7, 2])]
+    log = spark.createDataFrame(rows, SCHEMAS["user_behavior"])
+    log.repartition(4).write.parquet(f"{scratch}/user_behavior.parquet")
+    placed = shop.partition_by_rule(spark, scratch, 3)
+    assert sorted(r[:2] + (r["part"],) for r in placed.collect()) == sorted((r[0], r[1], r[0] % 3) for r in rows)
+    files = placed.select("part", F.input_file_name().alias("file")).distinct().collect()
+    assert all(f"/part={r['part']}/" in r["file"] for r in files)
+    assert sum(r["part"] == 1 for r in files) == 4
