@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,7 +38,7 @@ CODERS = 4096
 BLOCK_TOKENS = 1 << 20
 LOW = np.uint64(1 << 31)  # coder states stay in [LOW, LOW << 32)
 HEADER = struct.Struct("<4sIIIII")  # magic, documents, tokens, coders, words, crc32 of all that follows
-CACHED_WORDS = 700_000  # some 200 MB in each worker
+CACHED_WORDS = 680_000  # a Python dict takes twice the memory from 699,051 entries on, and a megabyte of text may still follow
 TOGETHER_BYTES = 1 << 20
 LEARNED_TOGETHER = 10_000  # the tokenizer takes some hundred times a piece's size while it encodes
 # Characters that never join a letter before them in one token.
@@ -78,7 +78,7 @@ class WordTokenizer:
         learned.update(zip(plain, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
         return learned
 
-    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """Packed ids of every text, the end id last; a megabyte of text at a time. See :func:`unpack`."""
         part, size = [], 0
         for text in texts:
@@ -137,7 +137,8 @@ def token_ids(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end_id: i
     """``_id`` and ``_ids``: every document's token ids, packed."""
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(_tokenizer(tokenizer, end_id).encode(texts.cast(pa.binary()).to_pylist()), pa.binary())
+        # texts leave the batch a megabyte at a time, so that a worker never holds a second copy of it
+        return pa.array(_tokenizer(tokenizer, end_id).encode(t.as_py() for t in texts.cast(pa.binary())), pa.binary())
 
     return docs.select(F.col(doc_id).cast("long").alias("_id"), encode(F.col(text)).alias("_ids"))
 

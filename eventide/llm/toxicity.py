@@ -45,7 +45,7 @@ TAIL = b"-" * 8
 UNMATCHED = bytes(range(1, 9))
 # A window's distance: the bytes saved, in twentieths of its length.
 LEVELS = 20
-CACHED_WINDOWS = 500_000
+CACHED_WINDOWS = 100_000  # some 15 MB in each worker
 ARROW_KINDS = {"int": pa.int32(), "double": pa.float64(), "array<binary>": pa.list_(pa.binary()),
                "array<struct<window:binary,saved:int>>": pa.list_(pa.struct({"window": pa.binary(), "saved": pa.int32()}))}
 
@@ -176,7 +176,8 @@ def calibrate(model: ToxicityModel, levels: np.ndarray) -> ToxicityModel:
 def _per_text(kind: str, of_text: Callable[[bytes | None], object]) -> Callable[..., Column]:
     @F.arrow_udf(kind)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([of_text(t) for t in texts.cast(pa.binary()).to_pylist()], ARROW_KINDS[kind])
+        # one text at a time, so that a worker never holds a second copy of the batch
+        return pa.array([of_text(t.as_py()) for t in texts.cast(pa.binary())], ARROW_KINDS[kind])
     return apply
 
 

@@ -346,3 +346,10 @@ def test_short_insults_are_found_and_their_lookalikes_are_not(spark):
     assert all(model.score(f"a {word}, b".encode()) >= 0.5 for word in insults)
     assert all(model.score(word.encode()) < 0.5 for word in plain)
     assert model.score(None) == model.score(b"") < 0.5
+
+
+def test_a_worker_remembers_a_bounded_number_of_windows():
+    model = toxicity.ToxicityModel([], [], [0.0])
+    for i in range(150):
+        model.distance({b" %d " % n for n in range(1000 * i, 1000 * i + 1000)})
+    assert len(model._tools[4]) <= 101_000
