@@ -78,30 +78,30 @@ class GatedModel:
         return np.where(special >= 0, len(self.words) + special, tokens // CLASS_SIZE)
 
     def _read(self, state: np.ndarray, before: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-        """States after each step of a window, and what the backward pass needs."""
+        """States after each step of a window, and what the backward pass needs; lanes come last, so that gates are whole rows."""
         steps, lanes, both = *before.shape, 2 * HIDDEN
-        given, gates = self.inputs[before], self.gates.copy()
+        given, gates = np.ascontiguousarray(self.inputs[before].transpose(0, 2, 1)), self.gates.T.copy()
         # the logistic function of x is 0.5 + 0.5 * tanh(0.5 * x)
-        given[..., :both] *= 0.5
-        gates[:, :both] *= 0.5
-        own, zr = np.empty((steps, lanes, 3 * HIDDEN), np.float32), np.empty((steps, lanes, both), np.float32)
-        states, news = (np.empty((steps, lanes, HIDDEN), np.float32) for _ in range(2))
+        given[:, :both] *= 0.5
+        gates[:both] *= 0.5
+        own, zr = np.empty((steps, 3 * HIDDEN, lanes), np.float32), np.empty((steps, both, lanes), np.float32)
+        states, news = (np.empty((steps, HIDDEN, lanes), np.float32) for _ in range(2))
         first, goes_on = state, keep.all(axis=1).tolist()
         for t in range(steps):
-            old, o, g, new = state if goes_on[t] else state * keep[t][:, None], own[t], zr[t], news[t]
-            np.matmul(old, gates, out=o)
-            np.add(given[t, :, :both], o[:, :both], out=g)
+            old, o, g, new = state if goes_on[t] else state * keep[t], own[t], zr[t], news[t]
+            gates.dot(old, o)
+            np.add(given[t, :both], o[:both], out=g)
             np.tanh(g, out=g)
             g *= 0.5
             g += 0.5
-            np.multiply(g[:, HIDDEN:], o[:, both:], out=new)
-            new += given[t, :, both:]
+            np.multiply(g[HIDDEN:], o[both:], out=new)
+            new += given[t, both:]
             np.tanh(new, out=new)
             state = np.subtract(old, new, out=states[t])
-            state *= g[:, :HIDDEN]
+            state *= g[:HIDDEN]
             state += new
-        olds = np.concatenate([first[None], states[:-1]]) * keep[..., None]
-        return states, (olds, zr[..., :HIDDEN], zr[..., HIDDEN:], news, own[..., both:])
+        olds = np.concatenate([first[None], states[:-1]]) * keep[:, None]
+        return states, (olds, zr[:, :HIDDEN], zr[:, HIDDEN:], news, own[:, both:])
 
     def _predict(self, states: np.ndarray, tokens: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log chance of each token given its state; with ``grads``, also the slope by state."""
@@ -114,10 +114,12 @@ class GatedModel:
         columns[:HIDDEN] = states[order].T
         outer = np.vstack([self.classes, self.class_bias]).T @ columns
         weights = np.concatenate([self.words, self.word_bias[:, None]], axis=1)
-        inner = np.empty((CLASS_SIZE, borders[-1]), np.float32)
-        used = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(borders[:-1], borders[1:], strict=True)) if a < b]
-        for c, own in used:
-            np.matmul(weights[c].T, columns[:, own], out=inner[:, own])
+        used = [(c, a, b) for c, (a, b) in enumerate(zip(borders[:-1], borders[1:], strict=True)) if a < b]
+        # whole rows are written for each class, then turned into columns at once
+        rows, given = np.empty((borders[-1], CLASS_SIZE), np.float32), columns.T
+        for c, a, b in used:
+            given[a:b].dot(weights[c], rows[a:b])
+        inner = np.ascontiguousarray(rows.T)
         logs = _chosen(outer, cls, grads is not None)
         logs[:borders[-1]] += _chosen(inner, tokens[order[:borders[-1]]] % CLASS_SIZE, grads is not None)
         found, slope = np.empty_like(logs), None
@@ -125,12 +127,14 @@ class GatedModel:
         if grads is not None:
             grads["classes"] = columns[:HIDDEN] @ outer.T
             grads["words"] = np.zeros_like(self.words)
-            down = self.classes @ outer
-            for c, own in used:
-                np.matmul(columns[:HIDDEN, own], inner[:, own].T, out=grads["words"][c])
-                down[:, own] += self.words[c] @ inner[:, own]
+            down, by_word = (self.classes @ outer).T, np.empty((borders[-1], HIDDEN), np.float32)
+            for c, a, b in used:
+                own = inner[:, a:b].T
+                columns[:HIDDEN, a:b].dot(own, grads["words"][c])
+                own.dot(self.words[c].T, by_word[a:b])
+            down[:borders[-1]] += by_word
             slope = np.empty_like(states)
-            slope[order] = down.T
+            slope[order] = down
         return found, slope
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -140,7 +144,7 @@ class GatedModel:
             states, _ = self._read(state[0], before, keep)
             state[0] = states[-1]
             real = text >= 0
-            found, _ = self._predict(states[real], tokens[real])
+            found, _ = self._predict(states.transpose(0, 2, 1)[real], tokens[real])
             total += np.bincount(text[real], found, len(texts))
         return total
 
@@ -161,29 +165,30 @@ class GatedModel:
             states, (old, z, r, new, own) = self._read(state[0], before, keep)
             state[0] = states[-1]
             real = text >= 0
-            slope = np.zeros_like(states)
-            _, slope[real] = self._predict(states[real], tokens[real], grads)
+            slope = np.zeros((*text.shape, HIDDEN), np.float32)
+            _, slope[real] = self._predict(states.transpose(0, 2, 1)[real], tokens[real], grads)
+            slope = np.ascontiguousarray(slope.transpose(0, 2, 1))
             # each slope of a step is the slope of its state times a factor known beforehand; the last one leads past the gates
             by_new = (1 - z) * (1 - new * new)
-            factors = np.empty((*z.shape[:2], 4, HIDDEN), np.float32)
-            np.multiply((old - new) * z, 1 - z, out=factors[:, :, 0])
-            np.multiply(by_new, r, out=factors[:, :, 2])
-            np.multiply(factors[:, :, 2] * own, 1 - r, out=factors[:, :, 1])
-            factors[:, :, 3] = z
+            factors = np.empty((len(text), 4, *state[0].shape), np.float32)
+            np.multiply((old - new) * z, 1 - z, out=factors[:, 0])
+            np.multiply(by_new, r, out=factors[:, 2])
+            np.multiply(factors[:, 2] * own, 1 - r, out=factors[:, 1])
+            factors[:, 3] = z
             slopes, back = np.empty_like(factors), np.zeros_like(state[0])
-            flat, up = slopes.reshape(len(slopes), -1, 4 * HIDDEN), np.concatenate([self.gates.T, np.eye(HIDDEN, dtype=np.float32)])
+            flat, up = slopes.reshape(len(slopes), 4 * HIDDEN, -1), np.hstack([self.gates, np.eye(HIDDEN, dtype=np.float32)])
             goes_on = keep.all(axis=1).tolist()
             for t in range(len(before) - 1, -1, -1):
                 d = slope[t]
                 d += back
-                np.multiply(d[:, None], factors[t], out=slopes[t])
-                np.matmul(flat[t], up, out=back)
+                np.multiply(d, factors[t], out=slopes[t])
+                up.dot(flat[t], back)
                 if not goes_on[t]:
-                    back *= keep[t][:, None]
-            grads["gates"] = old.reshape(-1, HIDDEN).T @ slopes.reshape(-1, 4 * HIDDEN)[:, :3 * HIDDEN]
-            np.multiply(slope, by_new, out=slopes[:, :, 2])
+                    back *= keep[t]
+            grads["gates"] = _by_token(old).T @ _by_token(flat[:, :3 * HIDDEN])
+            np.multiply(slope, by_new, out=slopes[:, 2])
             # tokens that the window lacks have no slope, so their rows stay as they are
-            read, grads["inputs"] = _sum_by_token(before.ravel(), slopes.reshape(-1, 4 * HIDDEN)[:, :3 * HIDDEN])
+            read, grads["inputs"] = _sum_by_token(before.ravel(), _by_token(flat[:, :3 * HIDDEN]))
             for n, g in grads.items():
                 rows = read if n == "inputs" else ...
                 g /= np.float32(real.size / 8)
@@ -195,12 +200,17 @@ class GatedModel:
                 past[n][rows] = total
 
 
+def _by_token(x: np.ndarray) -> np.ndarray:
+    """Values by step, unit and lane as one row per step and lane."""
+    return x.transpose(0, 2, 1).reshape(-1, x.shape[1])
+
+
 def _sum_by_token(tokens: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens, and the sum of the rows of each."""
-    distinct, place = np.unique(tokens, return_inverse=True)
-    width = slopes.shape[1]
-    cells = (place[:, None] * width + np.arange(width)).ravel()
-    return distinct, np.bincount(cells, slopes.ravel()).reshape(-1, width).astype(np.float32)
+    order = np.argsort(tokens, kind="stable")
+    tokens = tokens[order]
+    starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+    return tokens[starts], np.add.reduceat(slopes[order], starts, axis=0)
 
 
 def _windows(texts: list[np.ndarray], lanes: int, longest: int | None = None):
@@ -231,7 +241,7 @@ def _windows(texts: list[np.ndarray], lanes: int, longest: int | None = None):
             before[at + 1:end, lane] = texts[i][start:stop - 1]
             before[at, lane], keep[at, lane] = texts[i][start - 1], 0  # texts end with the end token
             at = end
-    state = [np.zeros((lanes, HIDDEN), np.float32)]
+    state = [np.zeros((HIDDEN, lanes), np.float32)]
     for at in range(0, steps, WINDOW):
         part = slice(at, at + WINDOW)
         yield before[part], tokens[part], keep[part], text[part], state
